@@ -57,7 +57,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("_src").alias("src"),
         F.col("_dst").alias("dst"),
         F.when(usable, byte_count).alias("bytes"),
-        F.when(usable & n.isin(11, 12) & in_range, seconds).alias("epoch_s"),
+        F.when(usable & byte_count.isNotNull() & n.isin(11, 12) & in_range, seconds).alias("epoch_s"),
     )
     # The fields come out of a one-row generator so that filters on them stay
     # above it.  Pushed below plain projections, Catalyst would substitute the
