@@ -39,18 +39,23 @@ def reconcile_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The daily measures (per source and day, per day, raw ok lines) must agree,
     as must the pair measures (per pair, per source, both sides of the two-way
-    counters, raw pair-usable lines).  Each summary is computed by its own
-    operator from one persisted parse of the log, so the gate checks the
-    operators rather than restating one sum.  Evaluating the result raises
-    when a group disagrees.
+    counters, raw pair-usable lines).  The log is scanned once and reduced to
+    ``(status, src, dst, day)`` sums and line counts; that table, far smaller
+    than the log, is persisted and every summary operator runs over it (all
+    measures are sums, so pre-summed rows give the same totals).  Evaluating
+    the result raises when a group disagrees.
     """
-    lines = (
+    ok_flag = F.col("status") == P.OK
+    base = (
         parse.classify_lines(read_flow_log(spark, tables_dir))
-        .select("status", "src", "dst", "bytes", "epoch_s")
+        .where(F.col("status").isin(*P.PAIR_USABLE))
+        .select("status", "src", "dst", F.when(ok_flag, P.unix_day(F.col("epoch_s"))).alias("day"), "bytes")
+        .groupBy("status", "src", "dst", "day")
+        .agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n_lines"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ok = parse.with_day(lines.where(F.col("status") == P.OK))
-    edges = lines.where(F.col("status").isin(*P.PAIR_USABLE))
+    ok = base.where(ok_flag)
+    edges = base
     daily = D.daily_bytes_by_source(ok)
 
     def measure(name: str, df: DataFrame, column: str) -> DataFrame:
@@ -69,16 +74,16 @@ def reconcile_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         measure("recv_side", traffic, "recv_bytes"),
         measure("pair_lines", edges, "bytes"),
     ]
-    counts = lines.agg(
-        F.count(F.when(F.col("status") == P.OK, 1)).alias("ok"),
-        F.count(F.when(F.col("status").isin(*P.PAIR_USABLE), 1)).alias("pair"),
+    counts = base.agg(
+        F.sum(F.when(ok_flag, F.col("n_lines")).otherwise(F.lit(0))).alias("ok"),
+        F.sum("n_lines").alias("pair"),
     ).first()
     table = measures[0]
     for m in measures[1:]:
         table = table.unionByName(m)
     group = F.when(F.col("measure").isin(*TIMED_MEASURES), F.lit("timed")).otherwise(F.lit("pair"))
-    n_lines = F.when(F.col("measure").isin(*TIMED_MEASURES), F.lit(counts["ok"])).otherwise(
-        F.lit(counts["pair"])
+    n_lines = F.when(F.col("measure").isin(*TIMED_MEASURES), F.lit(counts["ok"] or 0)).otherwise(
+        F.lit(counts["pair"] or 0)
     )
     # Eight rows in all, so a window over the two groups is free.
     w = Window.partitionBy("_group")

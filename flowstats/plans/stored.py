@@ -54,10 +54,19 @@ def pair_counter_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.pair_counter_violations(read_pair_counters(spark, tables_dir))
 
 
+def _log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ok log flows as ``(src, day, total_bytes)`` entries, one per flow.
+
+    Merged with stored entries before any aggregation, so stored and new
+    bytes are summed per source and day in a single shuffle.
+    """
+    return T.timed_flows(spark, tables_dir).select("src", "day", F.col("bytes").alias("total_bytes"))
+
+
 def upsert_daily_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored profiles with the current log folded in: one profile per source."""
     stored = D.profile_entries(read_daily_profiles(spark, tables_dir))
-    return D.merge_daily_profiles(stored, T.daily(spark, tables_dir))
+    return D.merge_daily_profiles(stored, _log_entries(spark, tables_dir))
 
 
 def upsert_pair_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +78,7 @@ def upsert_pair_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_sources_by_avg_merged(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Sources ranked by mean daily bytes over the stored profiles and the current log."""
     entries = D.profile_entries(read_daily_profiles(spark, tables_dir)).unionByName(
-        T.daily(spark, tables_dir)
+        _log_entries(spark, tables_dir)
     )
     daily = entries.groupBy("src", "day").agg(F.sum("total_bytes").alias("total_bytes"))
     return R.top_sources_by_avg(D.avg_daily_bytes_by_source(daily), k)
