@@ -29,6 +29,57 @@ def audit_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.audit_flow_records(read_flow_records(spark, tables_dir))
 
 
+def redelivered_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files whose content repeats an earlier delivery under another name.
+
+    Each file gets an order-free fingerprint, the XOR of a 64-bit hash of
+    every ``(byte_offset, line)``, plus its line count; files sharing both are
+    copies.  Output: ``(log_file, landed_at, n_lines, first_delivery,
+    first_landed_at)`` for every delivery after the first (by landing time,
+    then name).  Only one row per file crosses the second shuffle.
+    """
+    per_file = read_flow_log(spark, tables_dir).groupBy("log_file").agg(
+        F.bit_xor(F.xxhash64("byte_offset", "line")).alias("_print"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("landed_at").alias("landed_at"),
+    )
+    first = F.min_by(F.struct("log_file", "landed_at"), F.struct("landed_at", "log_file"))
+    originals = per_file.groupBy("_print", "n_lines").agg(
+        first.alias("_first"), F.count(F.lit(1)).alias("_copies")
+    ).where(F.col("_copies") > 1)
+    return (
+        per_file.join(originals, ["_print", "n_lines"])
+        .where(F.col("log_file") != F.col("_first.log_file"))
+        .select(
+            "log_file", "landed_at", "n_lines",
+            F.col("_first.log_file").alias("first_delivery"),
+            F.col("_first.landed_at").alias("first_landed_at"),
+        )
+    )
+
+
+def landing_delay_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered log file, how long after their flow time its ok lines landed.
+
+    Delay is ``landed_at`` minus the flow time, in seconds.  Output:
+    ``(log_file, landed_at, ok_lines, p50_delay_s, p99_delay_s,
+    max_delay_s)``; the percentiles are approximate (Greenwald-Khanna, rank
+    error at most 1/10000 of the file's lines), the maximum exact.
+    """
+    lines = parse.classify_lines(read_flow_log(spark, tables_dir)).where(F.col("status") == P.OK)
+    delay = F.unix_seconds(F.col("landed_at")) - F.col("epoch_s")
+    q = F.percentile_approx(delay, [0.5, 0.99], 10000)
+    return lines.groupBy("log_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("ok_lines"),
+        q.alias("_q"),
+        F.max(delay).alias("max_delay_s"),
+    ).select(
+        "log_file", "landed_at", "ok_lines",
+        F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p99_delay_s"), "max_delay_s",
+    )
+
+
 # Measures of the totals gate, in two groups that must each agree.
 TIMED_MEASURES = ("by_source_day", "by_day", "ok_lines")
 PAIR_MEASURES = ("by_pair", "by_source", "sent_side", "recv_side", "pair_lines")

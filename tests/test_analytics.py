@@ -172,3 +172,22 @@ def test_clusters_recover_planted_groups(spark):
     labels = [{got[f"g{g}-{j}"] for j in range(8)} for g in range(3)]
     assert all(len(s) == 1 for s in labels)
     assert len(set.union(*labels)) == 3
+
+
+def test_landing_delays_within_rank_bounds(spark, odd_tables):
+    from flowstats.plans import quality
+
+    delays = defaultdict(list)
+    for r in traffic.timed_flows(spark, odd_tables).select("log_file", "epoch_s").collect():
+        delays[r["log_file"]].append(r["epoch_s"])
+    landed = {r["log_file"]: r["landed_at"] for r in spark.read.parquet(f"{odd_tables}/flow_log.parquet").select("log_file", "landed_at").distinct().collect()}
+    rows = quality.landing_delay_by_file(spark, odd_tables).collect()
+    assert len(rows) == len(delays)
+    for row in rows:
+        stamp = int(landed[row["log_file"]].replace(tzinfo=dt.timezone.utc).timestamp()) if landed[row["log_file"]].tzinfo is None else int(landed[row["log_file"]].timestamp())
+        v = sorted(stamp - e for e in delays[row["log_file"]])
+        n = len(v)
+        assert row["ok_lines"] == n and row["max_delay_s"] == v[-1]
+        for q, got in ((0.5, row["p50_delay_s"]), (0.99, row["p99_delay_s"])):
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
