@@ -31,6 +31,10 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hosts_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFrame:
     """Hosts reachable from ``start`` along directed edges in at most ``max_hops`` hops.
 
@@ -65,8 +69,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     pairs = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
     ).distinct()
-    links = _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = _cut(hosts(edges).select("host", F.col("host").alias("label")))
+    # Links are partitioned by the neighbour they read a label from, and labels
+    # by host with the same count, so each round joins without moving links.
+    parts = _partitions(edges)
+    links = _cut(
+        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition(parts, "b")
+    )
+    labels = _cut(hosts(edges).select("host", F.col("host").alias("label")).repartition(parts, "host"))
     for _ in range(max_rounds):
         nearest = (
             links.join(labels, links.b == labels.host)
@@ -80,7 +89,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = spread.join(via, spread.label == via._via, "left").select(
             "host", F.least("label", F.coalesce("_via_label", "label")).alias("label")
         )
-        jumped = _cut(jumped)
+        jumped = _cut(jumped.repartition(parts, "host"))
         changed = (
             jumped.join(labels.select("host", F.col("label").alias("_old")), "host")
             .where(F.col("label") != F.col("_old"))
@@ -120,22 +129,27 @@ def host_rank(
         .where(F.col("w") > 0)
     )
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("_total"))
+    # Links are hash-partitioned by source once and kept that way; ranks are
+    # partitioned by host with the same count, so each step joins without
+    # moving the links and shuffles only the per-host contributions.
+    parts = _partitions(edges)
     links = _cut(
         weights.join(out_weight, "src").select(
             "src", "dst", (F.col("w").cast("double") / F.col("_total").cast("double")).alias("p")
-        )
+        ).repartition(parts, "src")
     )
     teleport = (1.0 - damping) / n
     base = vertices.select("host", F.lit(teleport).alias("_c"))
 
     def step(x: DataFrame) -> DataFrame:
         # x is referenced once, so chained steps grow the plan linearly.
-        flow = links.join(x.select(F.col("host").alias("src"), "x"), "src").select(
+        flow = links.join(x.withColumnRenamed("host", "src"), "src").select(
             F.col("dst").alias("host"), (F.lit(damping) * F.col("p") * F.col("x")).alias("_c")
         )
-        return flow.unionByName(base).groupBy("host").agg(F.sum("_c").alias("x"))
+        summed = flow.unionByName(base).groupBy("host").agg(F.sum("_c").alias("x"))
+        return summed.repartition(parts, "host")
 
-    x = _cut(vertices.select("host", F.lit(1.0 / n).alias("x")))
+    x = _cut(vertices.select("host", F.lit(1.0 / n).alias("x")).repartition(parts, "host"))
     for _ in range(0, max_rounds, steps_per_check):
         previous = x
         for _ in range(steps_per_check):
