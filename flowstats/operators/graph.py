@@ -45,7 +45,9 @@ def hosts_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFr
     so their size is bounded by the number of hosts, never by flows.
     """
     spark = edges.sparkSession
-    links = _cut(edges.select("src", "dst").distinct())
+    # Partitioned by source, like the frontiers (distinct hosts), so a large
+    # frontier joins without moving the links; a small one is broadcast.
+    links = _cut(edges.select("src", "dst").distinct().repartition(_partitions(edges), "src"))
     frontier = spark.createDataFrame([(start,)], "host string")
     reached = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, max_hops + 1):
