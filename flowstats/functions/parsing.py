@@ -36,15 +36,12 @@ SECONDS_PER_DAY = 86400
 
 # An ASCII integer: optional sign, then digits only.
 _INTEGER = r"^[+-]?[0-9]+$"
-# A plain decimal number such as 1765324800.125, 5. or .5
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# The same with an exponent, such as 1.76532480025E9
-_SCIENTIFIC_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
-
+# A plain or scientific decimal number such as 1765324800.125, .5 or 1.76532480025E9
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def line_tokens(line: Column) -> Column:
     """Non-empty comma-separated fields of a line, after one trailing CR is dropped."""
-    without_cr = F.regexp_replace(line, r"\r\z", "")
+    without_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return F.array_remove(F.split(without_cr, ",", -1), "")
 
 
@@ -56,19 +53,16 @@ def integer_token(token: Column) -> Column:
 def truncated_seconds(token: Column) -> Column:
     """A plain or scientific number truncated toward zero, as BIGINT; NULL otherwise.
 
-    Plain numbers are truncated on their text, so any number of fraction digits
-    is exact.  Scientific numbers go through an exact decimal, then the cast to
-    BIGINT truncates toward zero.  NaN, infinities and padded text give NULL.
+    Plain numbers are truncated on their text (the part before the point), so
+    any number of fraction digits is exact.  Scientific numbers go through an
+    exact decimal, and the cast to BIGINT truncates toward zero.  NaN,
+    infinities, padded text and values beyond 64 bits give NULL.
     """
-    sign = F.regexp_extract(token, r"^([+-]?)", 1)
-    whole = F.regexp_extract(token, r"^[+-]?([0-9]*)", 1)
-    plain = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole)).try_cast("bigint")
+    whole = F.substring_index(token, ".", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
     scientific = token.try_cast("decimal(38,18)").try_cast("bigint")
-    return (
-        F.when(token.rlike(_PLAIN_NUMBER), plain)
-        .when(token.rlike(_SCIENTIFIC_NUMBER), scientific)
-    )
-
+    exponent = token.contains("e") | token.contains("E")
+    return F.when(token.rlike(_NUMBER), F.when(exponent, scientific).otherwise(plain))
 
 def unix_day(epoch_s: Column) -> Column:
     """UTC calendar date of an instant given in whole Unix seconds.

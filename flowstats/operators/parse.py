@@ -100,12 +100,34 @@ def parse_timed_flows(lines: DataFrame, on_malformed: str = "drop") -> DataFrame
     return kept.select("log_file", "byte_offset", "src", "dst", "bytes", "epoch_s")
 
 
+def edge_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``n_tokens``, ``src``, ``dst`` and ``bytes`` to every line, without parsing time.
+
+    The pair jobs need nothing else, so they skip the time checks that
+    ``classify_lines`` makes; the fields come out of a one-row generator for
+    the same reason as there.
+    """
+    passed = [F.col(c) for c in lines.columns]
+    tokens = F.col(_TOKENS)
+    fields = F.struct(
+        F.coalesce(F.size(tokens), F.lit(0)).alias("n_tokens"),
+        F.get(tokens, 0).alias("src"),
+        F.get(tokens, 1).alias("dst"),
+        P.integer_token(F.get(tokens, 6)).alias("bytes"),
+    )
+    tokenized = lines.select(*passed, P.line_tokens(F.col(line_col)).alias(_TOKENS))
+    return tokenized.select(*passed, F.inline(F.array(fields)))
+
+
 def parse_pair_flows(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Typed edges ``(log_file, byte_offset, src, dst, bytes)``, as the pair jobs read them.
 
     Time and extra tokens are not checked: any line with eight tokens and an
     integer byte count is kept.
     """
+    if on_malformed == "drop":
+        usable = (F.col("n_tokens") >= 8) & F.col("bytes").isNotNull()
+        return edge_fields(lines).where(usable).select("log_file", "byte_offset", "src", "dst", "bytes")
     kept = _keep(classify_lines(lines), P.PAIR_USABLE, on_malformed)
     return kept.select("log_file", "byte_offset", "src", "dst", "bytes")
 
