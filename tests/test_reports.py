@@ -209,3 +209,25 @@ def test_tagged_summary_and_rankings_on_core(spark):
     assert [r["total_bytes"] for r in by_day] == [300, 7, 25]
     tagged = D.tagged_source_summary(daily)
     assert tagged.where(F.col("tag") == "AVG").count() == 3
+
+
+def test_report_of_flows_in_both_layouts(spark):
+    lines = ["a,b,x,x,x,x,10,x,1451563200,x,x,x", "a,b,x,x,x,x,30,x,1483185600,x,x,x"]
+    flows = parse.parse_timed_flows(log_frame(spark, lines))
+    assert report_lines(REP.report_of_flows(flows)) == ["a\t31/12/2015,10,31/12/2016,30, media20"]
+    assert report_lines(REP.report_of_flows(flows, legacy=True)) == ["a\t31/12/2016,40, media40"]
+    # 1451606399 is 2015-12-31 23:59:59 UTC, already 1 January 2016 in Tokyo.
+    late = parse.parse_timed_flows(log_frame(spark, ["a,b,x,x,x,x,5,x,1451606399,x,x,x"]))
+    assert report_lines(REP.report_of_flows(late, zone="Asia/Tokyo")) == ["a\t01/01/2016,5, media5"]
+
+
+def test_command_line_writes_a_report(spark, small_tables, scratch):
+    from flowstats.__main__ import main
+
+    out = os.path.join(scratch, "daily")
+    result = main(["daily-report", "--tables", small_tables, "--out", out])
+    assert result["lines"] == jobs.daily_profile_report(spark, small_tables).count()
+    assert sum(result["left_out"].values()) > 0
+    with pytest.raises(FileExistsError):
+        main(["daily-report", "--tables", small_tables, "--out", out])
+    assert main(["daily-report", "--tables", small_tables, "--out", out, "--overwrite"])["path"] == out
