@@ -256,8 +256,8 @@ def start_daily_bytes_with_watermark(
     per_day = (
         flows.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 day").alias("window"), "src")
-        .agg(F.sum("bytes").alias("total_bytes"))
-        .select("src", _window_day("window"), "total_bytes")
+        .agg(F.sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("n_lines"))
+        .select("src", _window_day("window"), "total_bytes", "n_lines")
     )
     # A line is late against the watermark of everything read before its own
     # micro-batch.  Spark's default with several stateful operators lags
@@ -281,20 +281,25 @@ def open_days_in_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
         F.col("key.src").alias("src"),
         _window_day("key.window"),
         F.col("value.sum").alias("total_bytes"),
+        F.col("value.count").alias("n_lines"),
     )
 
 
 def daily_bytes_with_watermark(spark: SparkSession, closed_dir: str, checkpoint_dir: str) -> DataFrame:
     """Every ``(src, day)`` with kept lines: the days already emitted plus those still open."""
-    closed = spark.read.parquet(closed_dir).select("src", "day", "total_bytes")
-    return closed.unionByName(open_days_in_state(spark, checkpoint_dir))
+    closed = spark.read.parquet(closed_dir).select("src", "day", "total_bytes", "n_lines")
+    return closed.unionByName(open_days_in_state(spark, checkpoint_dir)).select("src", "day", "total_bytes")
 
 
-def dropped_late_lines(query: StreamingQuery) -> int:
-    """Lines dropped as late by a watermarked query, over the progress it still remembers."""
-    return sum(
-        int(operator.numRowsDroppedByWatermark or 0)
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+def dropped_late_lines(spark: SparkSession, landing_dir: str, closed_dir: str, checkpoint_dir: str) -> int:
+    """Ok lines the watermarked query dropped as late, once it has read every landed file.
+
+    Every ok line is either counted in a day's ``n_lines`` (emitted or still
+    open) or was dropped, so the difference is exact.
+    """
+    landed = parse.parse_timed_flows(spark.read.schema(FLOW_LOG_SCHEMA).parquet(landing_dir)).count()
+    closed = spark.read.parquet(closed_dir).select("n_lines")
+    kept = closed.unionByName(open_days_in_state(spark, checkpoint_dir).select("n_lines")).agg(F.sum("n_lines")).first()[0]
+    return landed - int(kept or 0)
+
 

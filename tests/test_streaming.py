@@ -98,6 +98,8 @@ def test_watermark_drops_lines_of_closed_days(spark, scratch):
     assert got == want
     closed = rows_of(spark.read.parquet(out).select("src", "day", "total_bytes"))
     assert closed == Counter({("a", day(T0), 10): 1, ("b", day(T0), 5): 1})
+    landing = os.path.join(scratch, "landing")
+    assert S.dropped_late_lines(spark, landing, out, checkpoint) == 1
 
 
 def test_ingest_stream_writes_each_line_once(spark, scratch):
