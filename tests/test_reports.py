@@ -231,3 +231,26 @@ def test_command_line_writes_a_report(spark, small_tables, scratch):
     with pytest.raises(FileExistsError):
         main(["daily-report", "--tables", small_tables, "--out", out])
     assert main(["daily-report", "--tables", small_tables, "--out", out, "--overwrite"])["path"] == out
+
+
+def test_text_files_read_like_the_table(spark, scratch):
+    from flowstats.sources.tables import read_text_log
+
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    # Made-up delivered file: CRLF line ends, a blank line and a header.
+    with open(os.path.join(folder, "flows-1.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write("sa,da,pr,sp,dp,pk,bytes,fl,time,du,tos,if\r\n")
+        out.write("\r\n".join(CORE) + "\r\n\r\n")
+    lines = read_text_log(spark, folder)
+    assert lines.columns == ["log_file", "byte_offset", "line", "landed_at"]
+    statuses = sorted(r["status"] for r in parse.audit_flow_log(lines).collect())
+    assert statuses == ["bad_bytes", "empty", "ok"]
+    daily = D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(lines)))
+    assert report_lines(REP.daily_profile_report(daily))[0] == "10.0.0.1\t08/04/2016,150,11/04/2016,25, media87"
+
+
+def test_profile_report_from_stored_profiles(spark):
+    daily = daily_of(spark, CORE)
+    profiles = D.source_daily_profile(daily)
+    assert report_lines(REP.profile_report(profiles)) == report_lines(REP.daily_profile_report(daily))
