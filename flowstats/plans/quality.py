@@ -80,6 +80,35 @@ def landing_delay_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_quality_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC landing day: files and lines delivered, and how many each job can use.
+
+    The sensor is the first component of the delivered file's path.
+    ``ok_lines`` feed the daily jobs; ``pair_only_lines`` (bad width or time)
+    feed only the pair jobs; ``unusable_lines`` feed neither.  ``ok_share``
+    is ok lines over all lines.  One scan, one shuffle on (sensor, day) plus
+    the distinct count of files.
+    """
+    classified = parse.classify_lines(read_flow_log(spark, tables_dir))
+    status = F.col("status")
+    return (
+        classified.select(
+            F.substring_index("log_file", "/", 1).alias("sensor"),
+            P.unix_day(F.unix_seconds("landed_at")).alias("landed_day"),
+            "log_file", "status",
+        )
+        .groupBy("sensor", "landed_day")
+        .agg(
+            F.countDistinct("log_file").alias("files"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(status == P.OK, 1)).alias("ok_lines"),
+            F.count(F.when(status.isin(P.BAD_WIDTH, P.BAD_TIME), 1)).alias("pair_only_lines"),
+            F.count(F.when(~status.isin(*P.PAIR_USABLE), 1)).alias("unusable_lines"),
+        )
+        .withColumn("ok_share", F.col("ok_lines") / F.col("lines"))
+    )
+
+
 # Measures of the totals gate, in two groups that must each agree.
 TIMED_MEASURES = ("by_source_day", "by_day", "ok_lines")
 PAIR_MEASURES = ("by_pair", "by_source", "sent_side", "recv_side", "pair_lines")

@@ -114,3 +114,16 @@ WITH files AS (
 )
 SELECT log_file, landed_at, n_lines, first_delivery, first_landed_at FROM ranked WHERE log_file <> first_delivery
 """
+
+FEED_QUALITY_BY_SENSOR = _BASE + """
+SELECT split_part(log_file, '/', 1) AS sensor,
+       CAST(CAST(landed_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS landed_day,
+       count(DISTINCT log_file) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'ok') AS ok_lines,
+       count(*) FILTER (WHERE status IN ('bad_width', 'bad_time')) AS pair_only_lines,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'bad_width', 'bad_time')) AS unusable_lines,
+       count(*) FILTER (WHERE status = 'ok') / count(*) AS ok_share
+FROM classified c JOIN (SELECT log_file AS f, byte_offset AS o, landed_at FROM flow_log) l
+  ON l.f = c.log_file AND l.o = c.byte_offset
+GROUP BY sensor, landed_day
+"""
