@@ -3,9 +3,10 @@
 Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna
 summaries, both Spark built-in aggregates that merge partial sketches per
 task, so a hot source costs one sketch per task, not one row per flow.
-Heavy hitters are found with exact partial sums: the per-key totals are
-reduced map-side, cut from the lineage, and filtered against the grand total,
-which needs only one more pass over the (much smaller) per-key table.
+Heavy hitters come from a mergeable Misra-Gries summary built in one pass:
+each task keeps a bounded number of weighted counters (pandas over Arrow
+batches), so the shuffle carries that many rows per task however many
+distinct keys there are.
 """
 
 from __future__ import annotations
@@ -44,17 +45,72 @@ def approx_flow_bytes_quantiles(edges: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(edges: DataFrame, keys: list[str], share: float) -> DataFrame:
-    """Keys carrying at least ``share`` of all positive bytes, with their exact totals.
+def _prune(counts, k: int):
+    """Misra-Gries reduction: keep at most ``k`` counters, all lowered by the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    lowered = counts - cut
+    return lowered[lowered > 0]
 
-    Only flows with positive bytes count.  Totals per key are exact, so the
-    result holds every key at or above the threshold and none below it.
+
+def frequent_items(df: DataFrame, keys: list[str], weight: str, error_share: float) -> tuple[DataFrame, int]:
+    """Weighted frequent items in one pass: ``(keys..., est)`` and the total weight.
+
+    A mergeable Misra-Gries summary with ``k = ceil(1 / error_share)``
+    counters: each task adds the exact sums of every Arrow batch to its
+    counters and prunes them back to ``k``, so it emits at most ``k`` rows; the
+    summaries are added up by key in one small shuffle and pruned once more.
+    Every estimate is at most the true weight and at least the true weight
+    minus ``total / (k + 1)``, whatever the order or skew of the input.  Keys
+    absent from the result weigh less than that bound.
+    """
+    import math
+
+    import pandas as pd
+
+    k = math.ceil(1.0 / error_share)
+    key_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
+    schema = f"{key_types}, est bigint, is_total boolean"
+
+    def summarize(batches):
+        counts, total = None, 0
+        for batch in batches:
+            total += int(batch[weight].sum())
+            sums = batch.groupby(keys, dropna=False)[weight].sum()
+            counts = sums if counts is None else counts.add(sums, fill_value=0)
+            counts = _prune(counts, k)
+        if counts is not None and len(counts):
+            out = counts.astype("int64").rename("est").reset_index()
+            out["is_total"] = False
+            yield out
+        marker = {c: [None] for c in keys}
+        yield pd.DataFrame({**marker, "est": [total], "is_total": [True]})
+
+    summaries = df.select(*keys, weight).mapInPandas(summarize, schema)
+    merged = summaries.groupBy(*keys, "is_total").agg(F.sum("est").alias("est"))
+    shared_state_dir(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
+    counters = merged.where(~F.col("is_total")).select(*keys, "est")
+    # The (k+1)-th largest merged counter, if any, is subtracted from all.
+    top = counters.orderBy(F.desc("est")).limit(k + 1)
+    size, smallest = top.agg(F.count(F.lit(1)), F.min("est")).first()
+    cut = smallest if size > k else 0
+    pruned = counters.select(*keys, (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+    return pruned, int(total)
+
+
+def heavy_hitters(edges: DataFrame, keys: list[str], share: float, max_error: float) -> DataFrame:
+    """Keys carrying at least ``share`` of all positive bytes, from a one-pass summary.
+
+    Only flows with positive bytes count.  The summary's error bound is set
+    to half of ``max_error`` (a share of the total), and keys are reported
+    when their estimate reaches ``share`` minus that bound: every key at or
+    above ``share`` is reported, none below ``share - max_error``, and each
+    estimate is within ``max_error`` of the truth.  Output: ``(keys..., est_bytes)``.
     """
-    positive = edges.where(F.col("bytes") > 0)
-    per_key = positive.groupBy(*keys).agg(F.sum("bytes").alias("est_bytes"))
-    shared_state_dir(edges.sparkSession)
-    per_key = per_key.checkpoint(eager=True)
-    total = per_key.agg(F.sum("est_bytes")).first()[0] or 0
-    # A hair below the exact threshold, so float rounding never drops a key
-    # that sits exactly on it.
-    return per_key.where(F.col("est_bytes") >= F.lit(share * total * (1 - 1e-9)))
+    bound = max_error / 2
+    counters, total = frequent_items(edges.where(F.col("bytes") > 0), keys, "bytes", bound)
+    threshold = (share - bound) * total
+    return counters.where(F.col("est") >= F.lit(threshold)).select(*keys, F.col("est").alias("est_bytes"))

@@ -52,12 +52,12 @@ def approx_flow_bytes_quantiles_by_source(spark: SparkSession, tables_dir: str)
 
 def approx_heavy_hitter_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sources sending at least 1% of all positive bytes."""
-    return A.heavy_hitters(T.pair_flows(spark, tables_dir), ["src"], 0.01)
+    return A.heavy_hitters(T.pair_flows(spark, tables_dir), ["src"], 0.01, 0.001)
 
 
 def approx_heavy_hitter_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed pairs carrying at least 0.1% of all positive bytes."""
-    return A.heavy_hitters(T.pair_flows(spark, tables_dir), ["src", "dst"], 0.001)
+    return A.heavy_hitters(T.pair_flows(spark, tables_dir), ["src", "dst"], 0.001, 0.0001)
 
 
 def forecast_source_daily_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

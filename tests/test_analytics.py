@@ -191,3 +191,31 @@ def test_landing_delays_within_rank_bounds(spark, odd_tables):
         for q, got in ((0.5, row["p50_delay_s"]), (0.99, row["p99_delay_s"])):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_frequent_items_bounds_when_pruning(spark):
+    from flowstats.operators import approx as A
+
+    rng = np.random.default_rng(11)
+    rows = [(f"light{int(i)}", int(w)) for i, w in zip(rng.integers(0, 3000, 20000), rng.integers(1, 50, 20000))]
+    rows += [("heavy-a", 40000), ("heavy-b", 25000), ("heavy-c", 9000)] * 5
+    df = spark.createDataFrame(rows, "src string, bytes bigint").repartition(4)
+    truth = defaultdict(int)
+    for key, w in rows:
+        truth[key] += w
+    total = sum(truth.values())
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        counters, got_total = A.frequent_items(df, ["src"], "bytes", 0.01)
+        got = {r["src"]: r["est"] for r in counters.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    bound = total / 101
+    assert got_total == total
+    assert len(got) <= 100
+    for key, est in got.items():
+        assert truth[key] - bound <= est <= truth[key]
+    for key, w in truth.items():
+        if w > bound:
+            assert key in got
