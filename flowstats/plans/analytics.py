@@ -8,7 +8,6 @@ daily traffic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowstats.operators import approx as A
 from flowstats.operators import graph as G

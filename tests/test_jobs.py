@@ -12,7 +12,6 @@ from flowstats.operators import daily as D
 from flowstats.operators import pairs as PR
 from flowstats.operators import parse
 from flowstats.plans import ingest, stored, traffic
-from flowstats.sources import sinks
 from helpers import duckdb_rows, log_frame, rows_of, tables_from
 
 def flat(profiles):
