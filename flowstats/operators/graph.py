@@ -60,13 +60,14 @@ def hosts_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFr
     return reached.groupBy("host").agg(F.min("hops").cast("int").alias("hops"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(host, component)``: the smallest host, in byte order, of each connected component.
 
     Edges are undirected.  Each round gives every host the smallest label
     among itself and its neighbours, then lets it jump to its label's label,
-    which shortens long chains geometrically.  A host seen only in self-loops
-    is its own component.
+    which shortens long chains geometrically.  Labels only decrease, so the
+    rounds end when no label changes; there is no round limit.  A host seen
+    only in self-loops is its own component.
     """
     pairs = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
@@ -78,7 +79,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition(parts, "b")
     )
     labels = _cut(hosts(edges).select("host", F.col("host").alias("label")).repartition(parts, "host"))
-    for _ in range(max_rounds):
+    while True:
         nearest = (
             links.join(labels, links.b == labels.host)
             .groupBy(F.col("a").alias("host"))
@@ -106,7 +107,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def host_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-    max_rounds: int = 400, steps_per_check: int = 10,
+    max_rounds: int = 2000, steps_per_check: int = 10,
 ) -> DataFrame:
     """PageRank of hosts with links weighted by bytes, ``(host, rank)``; ranks sum to 1.
 
@@ -164,5 +165,7 @@ def host_rank(
         )
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"host ranks did not converge within {max_rounds} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("host", (F.col("x") / F.lit(total)).alias("rank"))
