@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph queries with exact answers."""
+"""DuckDB statements for the graph queries with exact answers."""
 
 from flowstats.plans.traffic_sql import _BASE
 

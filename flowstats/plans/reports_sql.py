@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report queries return.
+"""DuckDB statements stating what the report queries return.
 
 Integer means use ``(s - s % n) // n``, which truncates toward zero exactly
 whatever rounding the engine's integer division uses.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality, ingest and stored-summary queries."""
+"""DuckDB statements for the quality, ingest and stored-summary queries."""
 
 from flowstats.plans.reports_sql import _VALID_RECORDS
 from flowstats.plans.traffic_sql import _BASE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the log queries return.
+"""DuckDB statements stating what the log queries return.
 
 Each constant is a complete query over views named after the tables
 (``flow_log``, ``flow_records``, ``daily_profiles``, ``pair_counters``).  They

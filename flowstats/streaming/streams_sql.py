@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming queries.
+"""DuckDB statements for the streaming queries.
 
 Once every file has landed, each running aggregate equals its batch query.
 The watermarked daily totals are stated directly: files are taken in
