@@ -69,9 +69,10 @@ def valid_flow_records(records: DataFrame) -> DataFrame:
     stored and ``epoch_s`` is truncated toward zero.
     """
     seconds = truncated_epoch(F.col("epoch_s"))
+    # The plain NULL checks come first so that Parquet can skip on them.
     valid = records.where(
         F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("bytes").isNotNull()
-        & seconds.isNotNull()
+        & F.col("epoch_s").isNotNull() & seconds.isNotNull()
     )
     return (
         valid.select("flow_id", "sensor", "src", "dst", "bytes", seconds.alias("epoch_s"))

@@ -195,3 +195,17 @@ def test_odd_rows_parse_identically_to_sql(spark, odd_tables):
         "CASE WHEN status = 'ok' THEN epoch_s END FROM (" + traffic_sql.CLASSIFIED_LINES + ")"
     )
     assert got == duckdb_rows(odd_tables, sql)
+
+
+def test_record_filters_reach_the_parquet_scan(spark, small_tables):
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        ingest.ingest_flow_records(spark, small_tables).explain("formatted")
+    plan = text.getvalue()
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    for column in ("src", "dst", "bytes", "epoch_s"):
+        assert f"IsNotNull({column})" in pushed
+    assert "received_at" not in plan[plan.index("ReadSchema"):].split("\n")[0]
