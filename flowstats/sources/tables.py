@@ -52,6 +52,24 @@ def read_pair_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PAIR_COUNTERS)
 
 
+def read_ingested_flows(
+    spark: SparkSession, flows_path: str, first_day=None, last_day=None,
+) -> DataFrame:
+    """Typed flows written by an ingest job, optionally limited to a range of days.
+
+    The table is partitioned by ``day``, so a day range prunes whole
+    partitions before any file is opened; every daily and pair operator
+    accepts the result directly, without parsing text again.  A batch-id
+    column left by the streaming ingest is dropped.
+    """
+    flows = spark.read.parquet(flows_path)
+    if first_day is not None:
+        flows = flows.where(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        flows = flows.where(F.col("day") <= F.lit(last_day))
+    return flows.drop("batch_id")
+
+
 def read_text_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read delivered comma-separated log files as ``(log_file, byte_offset, line, landed_at)``.
 

@@ -209,3 +209,21 @@ def test_record_filters_reach_the_parquet_scan(spark, small_tables):
     for column in ("src", "dst", "bytes", "epoch_s"):
         assert f"IsNotNull({column})" in pushed
     assert "received_at" not in plan[plan.index("ReadSchema"):].split("\n")[0]
+
+
+def test_jobs_over_the_ingested_table_prune_days(spark, small_tables, scratch):
+    import contextlib
+    import datetime as dt
+    import io
+
+    from flowstats.sources.tables import read_ingested_flows
+
+    run = ingest.run_ingest_flow_log(spark, small_tables, scratch)
+    first, last = dt.date(2025, 12, 20), dt.date(2025, 12, 31)
+    flows = read_ingested_flows(spark, run.flows_path, first, last)
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        D.daily_bytes_by_source(flows).explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in text.getvalue()
+    raw = traffic.daily_bytes_by_source(spark, small_tables).where(F.col("day").between(first, last))
+    assert rows_of(D.daily_bytes_by_source(flows)) == rows_of(raw)
