@@ -35,6 +35,30 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salted(links: DataFrame, key: str, other: str) -> tuple[DataFrame, DataFrame]:
+    """Spread each host's links over enough salt buckets that no partition is hot.
+
+    A host gets ``ceil(degree / (links / partitions))`` buckets, so an
+    ordinary host keeps one and a hub with a third of all links gets about a
+    third of the partitions.  A link's bucket is a hash of its other end.
+    Returns the links partitioned by ``(key, salt)`` and the ``(key, salt)``
+    pairs, partitioned by ``key``, used to replicate per-host values once per
+    bucket.  Both are checkpointed.
+    """
+    parts = _partitions(links)
+    degree = links.groupBy(key).agg(F.count(F.lit(1)).alias("_degree"))
+    total = degree.agg(F.sum("_degree")).first()[0] or 0
+    per_partition = max(1, -(-total // parts))
+    buckets = degree.select(
+        key, F.greatest(F.lit(1), F.ceil(F.col("_degree") / F.lit(per_partition))).cast("int").alias("_buckets")
+    )
+    salted = links.join(buckets, key).withColumn(
+        "salt", F.pmod(F.xxhash64(other), F.col("_buckets")).cast("int")
+    ).drop("_buckets")
+    keys = buckets.select(key, F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("salt"))
+    return _cut(salted.repartition(parts, key, "salt")), _cut(keys.repartition(parts, key))
+
+
 def hosts_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFrame:
     """Hosts reachable from ``start`` along directed edges in at most ``max_hops`` hops.
 
@@ -45,14 +69,15 @@ def hosts_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFr
     so their size is bounded by the number of hosts, never by flows.
     """
     spark = edges.sparkSession
-    # Partitioned by source, like the frontiers (distinct hosts), so a large
-    # frontier joins without moving the links; a small one is broadcast.
-    links = _cut(edges.select("src", "dst").distinct().repartition(_partitions(edges), "src"))
+    # Links stay partitioned by (source, salt); a frontier is spread over the
+    # same buckets, so a hub's links are read by many tasks and never moved.
+    links, keys = _salted(_cut(edges.select("src", "dst").distinct()), "src", "dst")
     frontier = spark.createDataFrame([(start,)], "host string")
     reached = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, max_hops + 1):
+        by_bucket = frontier.join(keys, frontier.host == keys.src).select("src", "salt")
         frontier = (
-            links.join(frontier, links.src == frontier.host, "left_semi")
+            links.join(by_bucket, ["src", "salt"], "left_semi")
             .select(F.col("dst").alias("host"))
             .distinct()
         )
@@ -72,16 +97,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
     ).distinct()
-    # Links are partitioned by the neighbour they read a label from, and labels
-    # by host with the same count, so each round joins without moving links.
+    # Links stay partitioned by the neighbour they read a label from (salted,
+    # so a hub's links spread over many partitions); only labels move.
     parts = _partitions(edges)
-    links = _cut(
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition(parts, "b")
+    links, keys = _salted(
+        _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))), "b", "a"
     )
     labels = _cut(hosts(edges).select("host", F.col("host").alias("label")).repartition(parts, "host"))
     while True:
+        by_bucket = labels.join(keys, labels.host == keys.b).select("b", "salt", "label")
         nearest = (
-            links.join(labels, links.b == labels.host)
+            links.join(by_bucket, ["b", "salt"])
             .groupBy(F.col("a").alias("host"))
             .agg(F.min("label").alias("_near"))
         )
@@ -132,21 +158,25 @@ def host_rank(
         .where(F.col("w") > 0)
     )
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("_total"))
-    # Links are hash-partitioned by source once and kept that way; ranks are
-    # partitioned by host with the same count, so each step joins without
-    # moving the links and shuffles only the per-host contributions.
+    # Links are partitioned by (source, salt) once and kept that way, a hub's
+    # links spread over many buckets; each step replicates the small rank
+    # table once per bucket and shuffles only it and the contributions.
     parts = _partitions(edges)
-    links = _cut(
-        weights.join(out_weight, "src").select(
-            "src", "dst", (F.col("w").cast("double") / F.col("_total").cast("double")).alias("p")
-        ).repartition(parts, "src")
+    links, keys = _salted(
+        _cut(
+            weights.join(out_weight, "src").select(
+                "src", "dst", (F.col("w").cast("double") / F.col("_total").cast("double")).alias("p")
+            )
+        ),
+        "src", "dst",
     )
     teleport = (1.0 - damping) / n
     base = vertices.select("host", F.lit(teleport).alias("_c"))
 
     def step(x: DataFrame) -> DataFrame:
         # x is referenced once, so chained steps grow the plan linearly.
-        flow = links.join(x.withColumnRenamed("host", "src"), "src").select(
+        by_bucket = x.join(keys, x.host == keys.src).select("src", "salt", "x")
+        flow = links.join(by_bucket, ["src", "salt"]).select(
             F.col("dst").alias("host"), (F.lit(damping) * F.col("p") * F.col("x")).alias("_c")
         )
         summed = flow.unionByName(base).groupBy("host").agg(F.sum("_c").alias("x"))

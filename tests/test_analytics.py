@@ -219,3 +219,23 @@ def test_frequent_items_bounds_when_pruning(spark):
     for key, w in truth.items():
         if w > bound:
             assert key in got
+
+
+def test_graph_jobs_split_a_hub_and_stay_exact(spark):
+    # A hub linked to 300 leaves (most of all links), plus a chain and a pair.
+    edges = [("hub", f"leaf{i:03d}", 1 + i % 7) for i in range(300)]
+    edges += [(f"leaf{i:03d}", "hub", 2) for i in range(0, 300, 3)]
+    edges += [("c0", "c1", 5), ("c1", "c2", 5), ("c2", "c3", 5), ("x", "y", 1)]
+    df = spark.createDataFrame(edges, "src string, dst string, bytes bigint")
+    links, keys = G._salted(df.select("src", "dst"), "src", "dst")
+    buckets = {r["src"]: r["n"] for r in keys.groupBy("src").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert buckets["hub"] > 1 and buckets["c0"] == 1
+    per_partition = links.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
+    assert per_partition < 300
+    want = _pagerank_numpy(edges)
+    got = {r["host"]: r["rank"] for r in G.host_rank(df).collect()}
+    assert max(abs(got[h] - want[h]) / want[h] for h in want) < 1e-6
+    comps = {r["host"]: r["component"] for r in G.connected_components(df).collect()}
+    assert {comps["hub"], comps["leaf299"]} == {"hub"} and comps["c3"] == "c0" and comps["y"] == "x"
+    hops = {r["host"]: r["hops"] for r in G.hosts_within_hops(df, "leaf000", 2).collect()}
+    assert hops["leaf000"] == 0 and hops["hub"] == 1 and hops["leaf299"] == 2 and "c0" not in hops
