@@ -68,14 +68,61 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: Sequence[s
     )
 
 
+def _latest_base(spark: SparkSession, path: str):
+    """Folder and last batch id of the newest compacted base of a changelog, if any."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_base")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None, None
+    done = [
+        status.getPath() for status in fs.listStatus(base)
+        if status.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        return None, None
+    newest = max(done, key=lambda p: int(p.getName().split("=")[1]))
+    return newest.toString(), int(newest.getName().split("=")[1])
+
+
 def current_table(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a changelog table: the latest written value of each key."""
+    """The current rows of a changelog table: the latest written value of each key.
+
+    When the changelog has been compacted, the newest base snapshot is read
+    with only the batches written after it (pruned by batch id), so the cost
+    follows the recent changes, not the whole history.
+    """
     log = spark.read.parquet(path)
+    base_path, upto = _latest_base(spark, path)
+    if base_path is not None:
+        log = spark.read.parquet(base_path).withColumn(BATCH, F.lit(upto).cast("bigint")).unionByName(
+            log.where(F.col(BATCH) > upto)
+        )
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> str | None:
+    """Write the current rows as a base snapshot covering every batch written so far.
+
+    The snapshot goes to ``<path>/_base/upto=<last batch>`` (a folder Spark's
+    readers of ``path`` skip); ``current_table`` then reads it plus later
+    batches only.  Nothing is deleted: older batch partitions can be removed
+    by the table's owner once a base covers them.  Returns the snapshot
+    folder, or None when there is nothing new to compact.
+    """
+    log = spark.read.parquet(path)
+    last = log.agg(F.max(BATCH)).first()[0]
+    _, upto = _latest_base(spark, path)
+    if last is None or (upto is not None and last <= upto):
+        return None
+    target = f"{path.rstrip('/')}/_base/upto={int(last)}"
+    current = current_table(spark, path, keys)
+    current.write.mode("overwrite").parquet(target)
+    return target
+
 def _start(df: DataFrame, checkpoint_dir: str, name: str, write_batch, trigger: dict | None) -> StreamingQuery:
     writer = (
         df.writeStream.queryName(name)

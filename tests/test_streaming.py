@@ -133,3 +133,21 @@ def test_records_stream_drops_copies_resent_later(spark, scratch):
     ]
     reasons = sorted(r["reason"] for r in S.read_batches(spark, f"{out}/quarantine").collect())
     assert reasons == ["bad_time", "missing_src"]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    out = os.path.join(scratch, "daily")
+    landing = os.path.join(scratch, "landing")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    keys = ["src", "day"]
+    for i in range(3):
+        _land(spark, landing, i, log_frame(spark, FILES[i], f"f{i}.csv"))
+        S.start_daily_bytes_by_source(S.flow_log_stream(spark, landing), out, checkpoint).awaitTermination()
+        if i == 1:
+            assert S.compact_changelog(spark, out, keys) is not None
+            assert S.compact_changelog(spark, out, keys) is None
+    got = rows_of(S.current_table(spark, out, keys).select("src", "day", "total_bytes"))
+    want = rows_of(D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(_all_lines(spark)))))
+    assert got == want
+    assert S.compact_changelog(spark, out, keys) is not None
+    assert rows_of(S.current_table(spark, out, keys).select("src", "day", "total_bytes")) == want
