@@ -230,6 +230,7 @@ def start_audit_flow_log(
 
 def start_top_sources_per_day(
     lines: DataFrame, output_dir: str, checkpoint_dir: str, k: int = 10, trigger: dict | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep the ``k`` heaviest senders of each day current as log files land.
 
@@ -237,7 +238,8 @@ def start_top_sources_per_day(
     ``<output>/totals``.  After each micro-batch the ranking of every day the
     batch touched is recomputed from the current totals of that day only (the
     day partitions prune the changelog) and replaces that day's ranking under
-    ``<output>/ranking``.
+    ``<output>/ranking``.  Every ``compact_every`` batches the totals are
+    compacted, so each refresh reads a base snapshot plus recent batches.
     """
     base = output_dir.rstrip("/")
     flows = parse.with_day(parse.parse_timed_flows(lines))
@@ -261,6 +263,8 @@ def start_top_sources_per_day(
                 .partitionBy("day").parquet(f"{base}/ranking")
             )
         batch.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changelog(spark, f"{base}/totals", ["src", "day"])
 
     return _start(totals, checkpoint_dir, "top_sources_per_day", write, trigger)
 

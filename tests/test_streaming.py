@@ -151,3 +151,18 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     assert got == want
     assert S.compact_changelog(spark, out, keys) is not None
     assert rows_of(S.current_table(spark, out, keys).select("src", "day", "total_bytes")) == want
+
+
+def test_ranking_stream_with_compaction_every_batch(spark, scratch):
+    from flowstats.operators import ranking as R
+
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    for i in range(3):
+        _land(spark, landing, i, log_frame(spark, FILES[i], f"f{i}.csv"))
+        S.start_top_sources_per_day(
+            S.flow_log_stream(spark, landing), out, checkpoint, k=1, compact_every=1
+        ).awaitTermination()
+    got = rows_of(spark.read.parquet(f"{out}/ranking").select("day", "rank", "src", "total_bytes"))
+    daily = D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(_all_lines(spark))))
+    assert got == rows_of(R.top_sources_per_day(daily, 1))
+    assert os.path.isdir(os.path.join(out, "totals", "_base"))
