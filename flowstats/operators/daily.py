@@ -78,16 +78,18 @@ def profile_entries(profiles: DataFrame) -> DataFrame:
     )
 
 
-def merge_daily_profiles(*entries: DataFrame) -> DataFrame:
-    """Merge daily entries from several batches into one profile per source.
+def merge_daily_profiles(*inputs: DataFrame) -> DataFrame:
+    """Merge daily series from several batches into one profile per source.
 
-    Each argument is ``(src, day, total_bytes)`` entries (see ``profile_entries``
-    for stored profiles, or ``daily_bytes_by_source`` for a log).  Matching
-    days add up; the means are recomputed from the merged series.
+    Each argument is either a profile table (``src`` and ``days``, as stored
+    or as returned by ``source_daily_profile``) or ``(src, day, total_bytes)``
+    entries such as ``daily_bytes_by_source``.  Matching days add up; stored
+    means are ignored and recomputed from the merged series.
     """
-    merged = entries[0]
+    entries = [profile_entries(df) if "days" in df.columns else df for df in inputs]
+    merged = entries[0].select("src", "day", "total_bytes")
     for other in entries[1:]:
-        merged = merged.unionByName(other)
+        merged = merged.unionByName(other.select("src", "day", "total_bytes"))
     daily = merged.groupBy("src", "day").agg(F.sum("total_bytes").alias("total_bytes"))
     return source_daily_profile(daily)
 

@@ -227,3 +227,27 @@ def test_jobs_over_the_ingested_table_prune_days(spark, small_tables, scratch):
     assert "PartitionFilters: [isnotnull(day" in text.getvalue()
     raw = traffic.daily_bytes_by_source(spark, small_tables).where(F.col("day").between(first, last))
     assert rows_of(D.daily_bytes_by_source(flows)) == rows_of(raw)
+
+
+def test_merge_accepts_profiles_and_entries(spark, odd_tables):
+    profiles = spark.read.parquet(f"{odd_tables}/daily_profiles.parquet")
+    log_profile = traffic.source_daily_profile(spark, odd_tables)
+    from_profiles = D.merge_daily_profiles(profiles, log_profile)
+    from_entries = D.merge_daily_profiles(D.profile_entries(profiles), traffic.daily(spark, odd_tables))
+    assert flat(from_profiles) == flat(from_entries)
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_tables):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((
+                rows_of(traffic.top_sources_per_day(spark, odd_tables)),
+                rows_of(traffic.pair_traffic(spark, odd_tables)),
+                flat(traffic.source_daily_profile(spark, odd_tables)),
+            ))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
