@@ -161,3 +161,18 @@ def source_daily_trend(daily: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active_days"), F.regr_slope(y, x).alias("slope"))
         .where(F.col("active_days") >= 2)
     )
+
+
+def first_seen_sources(daily: DataFrame) -> DataFrame:
+    """When each source first appeared and how much it has sent since.
+
+    ``(src, first_day, last_day, active_days, total_bytes)`` from the daily
+    totals; one partial aggregate per source, so a busy source costs one row
+    per task.
+    """
+    return daily.groupBy("src").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("total_bytes").alias("total_bytes"),
+    )

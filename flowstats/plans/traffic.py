@@ -107,6 +107,11 @@ def source_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.source_daily_trend(daily(spark, tables_dir))
 
 
+def first_seen_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's first and last active day, active days and bytes sent."""
+    return D.first_seen_sources(daily(spark, tables_dir))
+
+
 # Rankings
 
 

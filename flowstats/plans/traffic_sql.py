@@ -174,3 +174,9 @@ SELECT src, count(*) AS active_days,
        regr_slope(total_bytes::DOUBLE, (day - DATE '1970-01-01')::DOUBLE) AS slope
 FROM daily GROUP BY src HAVING count(*) >= 2
 """
+
+FIRST_SEEN_SOURCES = _BASE + """
+SELECT src, min(day) AS first_day, max(day) AS last_day, count(*) AS active_days,
+       CAST(sum(total_bytes) AS BIGINT) AS total_bytes
+FROM daily GROUP BY src
+"""
