@@ -30,6 +30,7 @@ def pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals ``(src, day, total_bytes)`` of the log's ok lines, the base of the daily views."""
     return D.daily_bytes_by_source(timed_flows(spark, tables_dir))
 
 
