@@ -60,7 +60,7 @@ def approx_heavy_hitter_pairs(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def forecast_source_daily_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each source's bytes forecast for the seven days after the log ends."""
+    """Each source's bytes forecast for the seven days after the log ends (robust recent level)."""
     return M.forecast_daily_bytes(T.daily(spark, tables_dir))
 
 

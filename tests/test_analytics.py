@@ -126,23 +126,34 @@ def _daily(spark, rows):
     return spark.createDataFrame(rows, "src string, day date, total_bytes bigint")
 
 
-def test_forecast_extends_least_squares_line(spark):
+def test_forecast_is_the_median_of_the_recent_window(spark):
     start = dt.date(2026, 1, 1)
-    rng = np.random.default_rng(3)
-    rows = []
-    for i in range(40):
-        if i % 5 != 3:  # some idle days, which count as zero
-            rows.append(("s", start + dt.timedelta(days=i), int(1000 + 50 * i + rng.integers(0, 30))))
-    got = M.forecast_daily_bytes(_daily(spark, rows), horizon=3, window=28).orderBy("horizon").collect()
-    y = np.zeros(28)
-    for _, day, b in rows:
-        x = (day - (start + dt.timedelta(days=12))).days
-        if 0 <= x < 28:
-            y[x] = b
-    slope, intercept = np.polyfit(np.arange(28), y, 1)
-    want = [max(0, round(intercept + slope * (27 + h))) for h in (1, 2, 3)]
-    assert [r["forecast_bytes"] for r in got] == want
-    assert [r["day"] for r in got] == [start + dt.timedelta(days=40 + h) for h in (0, 1, 2)]
+    rows = [("s", start + dt.timedelta(days=i), 100 + i) for i in range(40) if i % 5 != 3]
+    rows += [("rare", start + dt.timedelta(days=39), 10**9)]
+    got = M.forecast_daily_bytes(_daily(spark, rows), horizon=3, window=28).orderBy("src", "horizon").collect()
+    recent = sorted([b for _, d, b in rows[:-1] if (start + dt.timedelta(days=39) - d).days < 28] + [0] * 6)
+    assert [r["forecast_bytes"] for r in got if r["src"] == "s"] == [recent[13]] * 3
+    assert [r["forecast_bytes"] for r in got if r["src"] == "rare"] == [0, 0, 0]
+    assert [r["day"] for r in got if r["src"] == "s"] == [start + dt.timedelta(days=40 + h) for h in (0, 1, 2)]
+
+
+def test_forecast_beats_baselines_on_held_out_week(spark, odd_tables):
+    daily = traffic.daily(spark, odd_tables).where(F.col("day") >= dt.date(2025, 12, 10))
+    last = daily.agg(F.max("day")).first()[0]
+    cut = last - dt.timedelta(days=7)
+    history = daily.where(F.col("day") <= cut)
+    actual = {(r["src"], r["day"]): r["total_bytes"] for r in daily.where(F.col("day") > cut).collect()}
+    sources = {r["src"] for r in history.select("src").distinct().collect()}
+    days = [cut + dt.timedelta(days=h) for h in range(1, 8)]
+    forecast = {(r["src"], r["day"]): r["forecast_bytes"] for r in M.forecast_daily_bytes(history, 7, 28).collect()}
+
+    def errors(pred):
+        pairs = [(max(pred.get((s, d), 0), 0), max(actual.get((s, d), 0), 0)) for s in sources for d in days]
+        return np.mean([abs(p - a) for p, a in pairs]), np.mean([abs(np.log1p(p) - np.log1p(a)) for p, a in pairs])
+
+    mae, log_mae = errors(forecast)
+    zero_mae, zero_log_mae = errors({})
+    assert mae <= zero_mae and log_mae < zero_log_mae
 
 
 def test_anomaly_scores_match_leave_one_out(spark):
