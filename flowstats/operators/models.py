@@ -50,31 +50,48 @@ def forecast_daily_bytes(daily: DataFrame, horizon: int = 7, window: int = 28) -
     )
 
 
-def day_anomaly_scores(daily: DataFrame, min_history: int = 3) -> DataFrame:
-    """How unusual each source-day is against that source's other active days.
-
-    The score is a leave-one-out z-score of ``log1p(total_bytes)``: the day is
-    compared with the mean and standard deviation of the source's other days,
-    computed from per-source sums by subtracting the day itself.  Scores are
-    NULL when the source has fewer than ``min_history`` other days or no
-    spread.  Output: ``(src, day, total_bytes, baseline_bytes, score)``.
+def day_anomaly_scores(daily: DataFrame, min_history: int = 3, against: str = "past") -> DataFrame:
+    """How unusual each source-day is against that source's own history.
+
+    The score is a z-score of ``log1p(total_bytes)``: the day is compared
+    with the mean and sample standard deviation of the source's earlier
+    active days (``against="past"``, so a day can be scored once it ends) or
+    of all its other active days (``against="others"``).  Scores are NULL
+    with fewer than ``min_history`` comparison days or no spread.  The
+    window per source is bounded by its active days.  Output:
+    ``(src, day, total_bytes, baseline_bytes, score)``, ``baseline_bytes``
+    being the typical day (``expm1`` of the comparison mean).
     """
     v = F.log1p(F.greatest(F.col("total_bytes").cast("double"), F.lit(0.0)))
-    per_source = Window.partitionBy("src")
-    scored = daily.select(
-        "src", "day", "total_bytes", v.alias("_v"),
-        F.count(F.lit(1)).over(per_source).alias("_n"),
-        F.sum(v).over(per_source).alias("_s"),
-        F.sum(v * v).over(per_source).alias("_ss"),
-    )
-    others = (F.col("_n") - 1).cast("double")
-    mean = F.try_divide(F.col("_s") - F.col("_v"), others)
-    var = F.try_divide(F.col("_ss") - F.col("_v") * F.col("_v"), others) - mean * mean
-    std = F.sqrt(F.greatest(F.try_divide(var * others, others - 1), F.lit(0.0)))
-    enough = (others >= min_history) & (std > 1e-12)
+    if against == "past":
+        w = Window.partitionBy("src").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        stats = [
+            F.count(F.lit(1)).over(w).alias("_n"),
+            F.coalesce(F.sum(v).over(w), F.lit(0.0)).alias("_s"),
+            F.coalesce(F.sum(v * v).over(w), F.lit(0.0)).alias("_ss"),
+        ]
+        scored = daily.select("src", "day", "total_bytes", v.alias("_v"), *stats)
+        n = F.col("_n").cast("double")
+        s_, ss = F.col("_s"), F.col("_ss")
+    elif against == "others":
+        w = Window.partitionBy("src")
+        scored = daily.select(
+            "src", "day", "total_bytes", v.alias("_v"),
+            (F.count(F.lit(1)).over(w) - 1).alias("_n"),
+            (F.sum(v).over(w) - v).alias("_s"),
+            (F.sum(v * v).over(w) - v * v).alias("_ss"),
+        )
+        n = F.col("_n").cast("double")
+        s_, ss = F.col("_s"), F.col("_ss")
+    else:
+        raise ValueError(f"against must be 'past' or 'others', not {against!r}")
+    mean = F.try_divide(s_, n)
+    var = F.try_divide(ss - n * mean * mean, n - 1)
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    enough = (n >= min_history) & (std > 1e-12)
     return scored.select(
         "src", "day", "total_bytes",
-        F.when(others >= 1, F.round(F.expm1(mean)).cast("bigint")).alias("baseline_bytes"),
+        F.when(n >= 1, F.round(F.expm1(mean)).cast("bigint")).alias("baseline_bytes"),
         F.when(enough, F.try_divide(F.col("_v") - mean, std)).alias("score"),
     )
 

@@ -156,17 +156,25 @@ def test_forecast_beats_baselines_on_held_out_week(spark, odd_tables):
     assert mae <= zero_mae and log_mae < zero_log_mae
 
 
-def test_anomaly_scores_match_leave_one_out(spark):
+def test_anomaly_scores_match_brute_force(spark):
     rows = [("a", dt.date(2026, 1, d), v) for d, v in zip(range(1, 8), [10, 12, 11, 13, 900, 12, 0])]
     rows += [("b", dt.date(2026, 1, 1), 5), ("b", dt.date(2026, 1, 2), 5)]
-    got = {(r["src"], r["day"]): r["score"] for r in M.day_anomaly_scores(_daily(spark, rows)).collect()}
     values = np.log1p([max(v, 0) for _, _, v in rows[:7]])
-    for i, (_, day, _) in enumerate(rows[:7]):
-        others = np.delete(values, i)
-        want = (values[i] - others.mean()) / others.std(ddof=1)
-        assert got[("a", day)] == pytest.approx(want, rel=1e-9)
-    assert got[("b", dt.date(2026, 1, 1))] is None
-    assert max(got[("a", d)] for d in [dt.date(2026, 1, 5)]) > 2
+    days = [d for _, d, _ in rows[:7]]
+    past = {(r["src"], r["day"]): r["score"] for r in M.day_anomaly_scores(_daily(spark, rows)).collect()}
+    others = {
+        (r["src"], r["day"]): r["score"]
+        for r in M.day_anomaly_scores(_daily(spark, rows), against="others").collect()
+    }
+    for i, day in enumerate(days):
+        earlier, rest = values[:i], np.delete(values, i)
+        if i >= 3:
+            assert past[("a", day)] == pytest.approx((values[i] - earlier.mean()) / earlier.std(ddof=1), rel=1e-9)
+        else:
+            assert past[("a", day)] is None
+        assert others[("a", day)] == pytest.approx((values[i] - rest.mean()) / rest.std(ddof=1), rel=1e-9)
+    assert past[("a", dt.date(2026, 1, 5))] > 10
+    assert past[("b", dt.date(2026, 1, 2))] is None and others[("b", dt.date(2026, 1, 1))] is None
 
 
 def test_clusters_recover_planted_groups(spark):
