@@ -31,8 +31,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Links held per partition of the graph's link table; sizes partitions from
+# the data, so a small graph is not spread over hundreds of tiny tasks and a
+# large one gets as many partitions as it needs.
+LINKS_PER_PARTITION = 1_000_000
+
+
+def _partitions_for(rows: int) -> int:
+    return max(1, -(-rows // LINKS_PER_PARTITION))
 
 
 def _salted(links: DataFrame, key: str, other: str) -> tuple[DataFrame, DataFrame]:
@@ -45,9 +51,9 @@ def _salted(links: DataFrame, key: str, other: str) -> tuple[DataFrame, DataFram
     pairs, partitioned by ``key``, used to replicate per-host values once per
     bucket.  Both are checkpointed.
     """
-    parts = _partitions(links)
     degree = links.groupBy(key).agg(F.count(F.lit(1)).alias("_degree"))
     total = degree.agg(F.sum("_degree")).first()[0] or 0
+    parts = _partitions_for(total)
     per_partition = max(1, -(-total // parts))
     buckets = degree.select(
         key, F.greatest(F.lit(1), F.ceil(F.col("_degree") / F.lit(per_partition))).cast("int").alias("_buckets")
@@ -59,6 +65,10 @@ def _salted(links: DataFrame, key: str, other: str) -> tuple[DataFrame, DataFram
     return _cut(salted.repartition(parts, key, "salt")), _cut(keys.repartition(parts, key))
 
 
+def _partition_count(df: DataFrame) -> int:
+    return df.rdd.getNumPartitions()
+
+
 def hosts_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFrame:
     """Hosts reachable from ``start`` along directed edges in at most ``max_hops`` hops.
 
@@ -99,10 +109,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ).distinct()
     # Links stay partitioned by the neighbour they read a label from (salted,
     # so a hub's links spread over many partitions); only labels move.
-    parts = _partitions(edges)
     links, keys = _salted(
         _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))), "b", "a"
     )
+    parts = _partition_count(keys)
     labels = _cut(hosts(edges).select("host", F.col("host").alias("label")).repartition(parts, "host"))
     while True:
         by_bucket = labels.join(keys, labels.host == keys.b).select("b", "salt", "label")
@@ -161,7 +171,6 @@ def host_rank(
     # Links are partitioned by (source, salt) once and kept that way, a hub's
     # links spread over many buckets; each step replicates the small rank
     # table once per bucket and shuffles only it and the contributions.
-    parts = _partitions(edges)
     links, keys = _salted(
         _cut(
             weights.join(out_weight, "src").select(
@@ -170,6 +179,7 @@ def host_rank(
         ),
         "src", "dst",
     )
+    parts = _partition_count(keys)
     teleport = (1.0 - damping) / n
     base = vertices.select("host", F.lit(teleport).alias("_c"))
 

@@ -240,7 +240,9 @@ def test_frequent_items_bounds_when_pruning(spark):
             assert key in got
 
 
-def test_graph_jobs_split_a_hub_and_stay_exact(spark):
+def test_graph_jobs_split_a_hub_and_stay_exact(spark, monkeypatch):
+    # Forty links per partition make this small graph partition like a large one.
+    monkeypatch.setattr(G, "LINKS_PER_PARTITION", 40)
     # A hub linked to 300 leaves (most of all links), plus a chain and a pair.
     edges = [("hub", f"leaf{i:03d}", 1 + i % 7) for i in range(300)]
     edges += [(f"leaf{i:03d}", "hub", 2) for i in range(0, 300, 3)]
@@ -250,7 +252,7 @@ def test_graph_jobs_split_a_hub_and_stay_exact(spark):
     buckets = {r["src"]: r["n"] for r in keys.groupBy("src").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert buckets["hub"] > 1 and buckets["c0"] == 1
     per_partition = links.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
-    assert per_partition < 300
+    assert links.rdd.getNumPartitions() > 1 and per_partition < 100
     want = _pagerank_numpy(edges)
     got = {r["host"]: r["rank"] for r in G.host_rank(df).collect()}
     assert max(abs(got[h] - want[h]) / want[h] for h in want) < 1e-6
