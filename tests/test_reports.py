@@ -254,3 +254,31 @@ def test_profile_report_from_stored_profiles(spark):
     daily = daily_of(spark, CORE)
     profiles = D.source_daily_profile(daily)
     assert report_lines(REP.profile_report(profiles)) == report_lines(REP.daily_profile_report(daily))
+
+
+def test_log_files_read_with_exact_byte_offsets(spark, scratch):
+    from flowstats.sources.tables import read_log_files
+
+    folder = os.path.join(scratch, "delivered")
+    os.makedirs(os.path.join(folder, "sensor-01"))
+    # Made-up delivered files: CRLF ends, a non-ASCII address, a blank line,
+    # a last line without a newline, and an empty file.
+    contents = {
+        "sensor-01/a.csv": ("﻿sa,da,pr\r\n" + "\r\n".join(CORE) + "\r\n\r\n").encode("utf-8"),
+        "b.csv": ("héte,b,x,x,x,x,5,x,1460073600,x,x,x\n\n" + CORE[0]).encode("utf-8"),
+        "c.csv": b"",
+    }
+    want = set()
+    for name, data in contents.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(data)
+        start = 0
+        for piece in data.split(b"\n")[: -1 if data.endswith(b"\n") else None]:
+            if data:
+                want.add((name, start, piece.decode("utf-8")))
+            start += len(piece) + 1
+    rows = read_log_files(spark, folder).collect()
+    got = {(r["log_file"].split("delivered/", 1)[1], r["byte_offset"], r["line"]) for r in rows}
+    assert got == want and len(rows) == len(want)
+    statuses = sorted(r["status"] for r in parse.audit_flow_log(read_log_files(spark, folder)).collect())
+    assert statuses == ["empty", "ok", "too_short"]
