@@ -1,6 +1,7 @@
 """Command line for the jobs that write their results.
 
     python -m flowstats daily-report --tables DIR --out DIR [--overwrite] [--strict]
+    python -m flowstats daily-report --log-files DIR --out DIR    (delivered CSV files)
     python -m flowstats source-total-report --tables DIR --out DIR
     python -m flowstats pair-traffic-report --tables DIR --out DIR
     python -m flowstats pair-total-report --tables DIR --out DIR
@@ -24,7 +25,12 @@ import json
 
 from pyspark.sql import SparkSession
 
+from flowstats.operators import daily as D
+from flowstats.operators import pairs as PR
+from flowstats.operators import parse
+from flowstats.operators import reports as REP
 from flowstats.plans import ingest, reports, stored
+from flowstats.sources.tables import read_log_files
 
 REPORTS = {
     "source-total-report": reports.source_total_report,
@@ -33,6 +39,18 @@ REPORTS = {
     "legacy-daily-report": reports.daily_profile_report_legacy,
 }
 
+# The same reports built from delivered text files instead of tables.
+FILE_REPORTS = {
+    "source-total-report": lambda lines: REP.source_total_report(
+        PR.total_bytes_by_source(parse.parse_pair_flows(lines))),
+    "pair-traffic-report": lambda lines: REP.pair_traffic_report(
+        PR.pair_traffic(parse.parse_pair_flows(lines))),
+    "pair-total-report": lambda lines: REP.pair_total_report(
+        PR.bytes_by_pair(parse.parse_pair_flows(lines))),
+    "legacy-daily-report": lambda lines: REP.legacy_daily_profile_report(
+        D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(lines)))),
+}
+
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="flowstats")
@@ -40,7 +58,9 @@ def main(argv: list[str] | None = None) -> dict:
         "daily-report", *REPORTS, "ingest-log", "ingest-records", "repair-profiles",
         "upsert-profiles", "upsert-counters",
     ])
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.parquet datasets")
+    source.add_argument("--log-files", help="folder of delivered comma-separated log files (reports only)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing report folder")
     parser.add_argument("--strict", action="store_true", help="daily report: fail on any malformed line")
@@ -48,11 +68,15 @@ def main(argv: list[str] | None = None) -> dict:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"flowstats {args.job}").getOrCreate()
     mode = "overwrite" if args.overwrite else "errorifexists"
+    lines = read_log_files(spark, args.log_files) if args.log_files else None
+    if lines is not None and args.job != "daily-report" and args.job not in FILE_REPORTS:
+        parser.error(f"{args.job} reads tables; use --tables")
     if args.job == "daily-report":
-        run = reports.run_daily_profile_report(spark, args.tables, args.out, mode, strict=args.strict)
+        run = reports.run_daily_profile_report(spark, args.tables, args.out, mode, strict=args.strict, lines=lines)
         result = {"path": run.path, "lines": run.lines, "left_out": run.left_out}
     elif args.job in REPORTS:
-        result = {"path": reports.run_report(REPORTS[args.job](spark, args.tables), args.out, mode)}
+        report = FILE_REPORTS[args.job](lines) if lines is not None else REPORTS[args.job](spark, args.tables)
+        result = {"path": reports.run_report(report, args.out, mode)}
     elif args.job == "ingest-log":
         result = ingest.run_ingest_flow_log(spark, args.tables, args.out).__dict__
     elif args.job == "ingest-records":

@@ -282,3 +282,23 @@ def test_log_files_read_with_exact_byte_offsets(spark, scratch):
     assert got == want and len(rows) == len(want)
     statuses = sorted(r["status"] for r in parse.audit_flow_log(read_log_files(spark, folder)).collect())
     assert statuses == ["empty", "ok", "too_short"]
+
+
+def test_command_line_reads_delivered_files(spark, scratch):
+    from flowstats.__main__ import main
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "data.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join(CORE) + "\n")
+    daily = main(["daily-report", "--log-files", folder, "--out", os.path.join(scratch, "daily")])
+    assert daily["lines"] == 3 and daily["left_out"] == {}
+    with open_part_files(os.path.join(scratch, "daily")) as text:
+        assert text.splitlines() == [
+            "10.0.0.1\t08/04/2016,150,11/04/2016,25, media87",
+            "10.0.0.10\t09/04/2016,7, media7",
+            "10.0.0.2\t08/04/2016,150, media150",
+        ]
+    main(["pair-traffic-report", "--log-files", folder, "--out", os.path.join(scratch, "pairs")])
+    with open_part_files(os.path.join(scratch, "pairs")) as text:
+        assert text.splitlines()[0] == "10.0.0.10:10.0.0.1\tsended,0,recv,25"
