@@ -49,6 +49,27 @@ def flow_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     )
 
 
+def text_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """A landing folder of raw comma-separated log files as a stream of lines.
+
+    For collectors that deliver the text itself.  Columns match the table
+    form: ``log_file`` and ``landed_at`` come from each file's metadata;
+    ``byte_offset`` is NULL, since Spark's text source has no line positions,
+    so use it with the aggregate jobs rather than the ingest job.
+    """
+    return (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(landing_dir)
+        .select(
+            F.col("_metadata.file_path").alias("log_file"),
+            F.lit(None).cast("bigint").alias("byte_offset"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+    )
+
+
 def flow_records_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The landing folder of the typed export as a stream, oldest file first."""
     return (

@@ -166,3 +166,18 @@ def test_ranking_stream_with_compaction_every_batch(spark, scratch):
     daily = D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(_all_lines(spark))))
     assert got == rows_of(R.top_sources_per_day(daily, 1))
     assert os.path.isdir(os.path.join(out, "totals", "_base"))
+
+
+def test_text_landing_folder_feeds_the_aggregates(spark, scratch):
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    os.makedirs(landing)
+    for i, lines in enumerate(FILES):
+        path = os.path.join(landing, f"flows-{i}.csv")
+        with open(path, "w", encoding="utf-8") as text:
+            text.write("\n".join(lines) + "\n")
+        stamp = time.time() + i
+        os.utime(path, (stamp, stamp))
+        S.start_daily_bytes_by_source(S.text_log_stream(spark, landing), out, checkpoint).awaitTermination()
+    got = rows_of(S.current_table(spark, out, ["src", "day"]).select("src", "day", "total_bytes"))
+    want = rows_of(D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(_all_lines(spark)))))
+    assert got == want
