@@ -181,3 +181,27 @@ def test_text_landing_folder_feeds_the_aggregates(spark, scratch):
     got = rows_of(S.current_table(spark, out, ["src", "day"]).select("src", "day", "total_bytes"))
     want = rows_of(D.daily_bytes_by_source(parse.with_day(parse.parse_timed_flows(_all_lines(spark)))))
     assert got == want
+
+
+def test_replayed_batch_replaces_its_own_output(spark, scratch):
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    for i in range(2):
+        _land(spark, landing, i, log_frame(spark, FILES[i], f"f{i}.csv"))
+    S.start_ingest_flow_log(S.flow_log_stream(spark, landing), out, checkpoint).awaitTermination()
+    commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    # Forget that the last batch committed, as if the job died after writing it:
+    # on restart Spark runs that batch again with the same input.
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        marker = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    query = S.start_ingest_flow_log(
+        S.flow_log_stream(spark, landing), out, checkpoint, trigger={"processingTime": "0 seconds"}
+    )
+    query.processAllAvailable()
+    query.stop()
+    # The batch ran and committed again ...
+    assert os.path.exists(os.path.join(checkpoint, "commits", str(commits[-1])))
+    # ... and replaced what it had written, so each line is there once.
+    flows = S.read_batches(spark, f"{out}/flows").select("log_file", "byte_offset")
+    assert flows.count() == flows.distinct().count() == 4
