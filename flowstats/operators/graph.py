@@ -1,12 +1,14 @@
 """The traffic graph: hosts are vertices, flows are edges.
 
 Iterative algorithms are written as repeated DataFrame joins and
-aggregations.  Each iteration's small state (one row per host) is cut from
-its lineage with a reliable checkpoint in the session's checkpoint folder, so
-plans stay short and a lost executor recomputes at most one iteration.  Only
-scalars (a count, a sum, a maximum) travel to the driver to decide whether to
-stop.  Joins against a hub host are left to adaptive execution, which splits
-skewed partitions.
+aggregations.  The link table is partitioned once by (host, salt), with salt
+buckets in proportion to each host's degree, and checkpointed: a hub host's
+links spread over many partitions, and no iteration moves them.  Each
+iteration's small state (one row per host, replicated once per bucket) is
+cut from its lineage with a reliable checkpoint in the session's checkpoint
+folder, so plans stay short and a lost executor recomputes at most one
+iteration.  Only scalars (a count, a sum, a maximum) travel to the driver to
+decide whether to stop.
 """
 
 from __future__ import annotations
