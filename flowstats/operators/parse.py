@@ -2,8 +2,9 @@
 
 The daily job needs a valid time; the pair jobs only need a source, a
 destination and an integer byte count.  ``classify_lines`` computes every
-field and a validity status in one projection, and the other operators here
-filter or count on that status.
+field and a validity status in one pass of built-in expressions, and the
+other operators here filter or count on that status; ``edge_fields`` is the
+cheaper pass the pair jobs use, without the time checks.
 """
 
 from __future__ import annotations
