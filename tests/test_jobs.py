@@ -251,3 +251,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd_tables):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_command_line_table_jobs(spark, small_tables, scratch):
+    from flowstats.__main__ import main
+
+    run = main(["ingest-log", "--tables", small_tables, "--out", os.path.join(scratch, "ingest")])
+    assert run["counts"]["ok"] == ingest.ingest_flow_log(spark, small_tables).count()
+    records = main(["ingest-records", "--tables", small_tables, "--out", os.path.join(scratch, "records")])
+    assert sum(records["counts"].values()) == spark.read.parquet(f"{small_tables}/flow_records.parquet").count()
+    repaired = main(["repair-profiles", "--tables", small_tables, "--out", os.path.join(scratch, "repaired")])
+    assert spark.read.parquet(repaired["path"]).count() == stored.repair_daily_profiles(spark, small_tables).count()
+    target = os.path.join(scratch, "counters")
+    first = main(["upsert-counters", "--tables", small_tables, "--out", target, "--batch", "b1"])
+    again = main(["upsert-counters", "--tables", small_tables, "--out", target, "--batch", "b1"])
+    assert first == again
+    with pytest.raises(SystemExit):
+        main(["upsert-profiles", "--tables", small_tables, "--out", target])
