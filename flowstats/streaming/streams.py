@@ -144,18 +144,37 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> st
     current.write.mode("overwrite").parquet(target)
     return target
 
-def _start(df: DataFrame, checkpoint_dir: str, name: str, write_batch, trigger: dict | None) -> StreamingQuery:
+def _start(
+    df: DataFrame, checkpoint_dir: str, name: str, write_batch, trigger: dict | None,
+    state_partitions: int | None = None, options: dict | None = None,
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` and ``options`` apply to it alone.
+
+    A stateful query keeps its number of state partitions for life (it is
+    stored in the checkpoint), so it is chosen here, at the first start,
+    rather than inherited from whatever the session happens to use.
+    """
     writer = (
         df.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("update")
         .foreachBatch(write_batch)
+        .trigger(**(trigger or {"availableNow": True}))
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start_with(df.sparkSession, writer, state_partitions, options)
+
+
+def _start_with(spark: SparkSession, writer, state_partitions: int | None, options: dict | None):
+    settings = dict(options or {})
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _query_conf(spark, settings):
+        return writer.start()
 
 
 def start_ingest_flow_log(
     lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Ingest landed log files into ``flows`` (by day) and ``quarantine`` under ``output_dir``.
 
@@ -178,7 +197,7 @@ def start_ingest_flow_log(
         )
         classified.unpersist()
 
-    return _start(lines, checkpoint_dir, "ingest_flow_log", write, trigger)
+    return _start(lines, checkpoint_dir, "ingest_flow_log", write, trigger, state_partitions)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -188,7 +207,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def start_ingest_flow_records(
     records: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-    resend_horizon: str | None = None,
+    resend_horizon: str | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Ingest landed export files: valid records once per ``flow_id``, invalid ones quarantined.
 
@@ -215,43 +234,52 @@ def start_ingest_flow_records(
         _write_batch(batch.where(F.col("reason") != REC.OK), f"{base}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(unique, checkpoint_dir, "ingest_flow_records", write, trigger)
+    return _start(unique, checkpoint_dir, "ingest_flow_records", write, trigger, state_partitions)
 
 
-def _changelog(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, trigger, partitions=()):
+def _changelog(
+    df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, trigger, partitions=(),
+    state_partitions: int | None = None,
+):
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, table_dir, batch_id, partitions)
 
-    return _start(df, checkpoint_dir, name, write, trigger)
+    return _start(df, checkpoint_dir, name, write, trigger, state_partitions)
 
 
 def start_daily_bytes_by_source(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``(src, day, total_bytes)`` current as log files land; late lines add to their day."""
     flows = parse.with_day(parse.parse_timed_flows(lines))
     totals = flows.groupBy("src", "day").agg(F.sum("bytes").alias("total_bytes"))
-    return _changelog(totals, table_dir, checkpoint_dir, "daily_bytes_by_source", trigger, ["day"])
+    return _changelog(
+        totals, table_dir, checkpoint_dir, "daily_bytes_by_source", trigger, ["day"], state_partitions
+    )
 
 
 def start_pair_traffic(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``(host, peer, sent_bytes, recv_bytes)`` current as log files land."""
     traffic = PR.pair_traffic(parse.parse_pair_flows(lines))
-    return _changelog(traffic, table_dir, checkpoint_dir, "pair_traffic", trigger)
+    return _changelog(traffic, table_dir, checkpoint_dir, "pair_traffic", trigger, (), state_partitions)
 
 
 def start_audit_flow_log(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep line counts per validity status current as log files land."""
-    return _changelog(parse.audit_flow_log(lines), table_dir, checkpoint_dir, "audit_flow_log", trigger)
+    counts = parse.audit_flow_log(lines)
+    return _changelog(counts, table_dir, checkpoint_dir, "audit_flow_log", trigger, (), state_partitions)
 
 
 def start_top_sources_per_day(
     lines: DataFrame, output_dir: str, checkpoint_dir: str, k: int = 10, trigger: dict | None = None,
-    compact_every: int = 50,
+    compact_every: int = 50, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the ``k`` heaviest senders of each day current as log files land.
 
@@ -287,21 +315,23 @@ def start_top_sources_per_day(
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_changelog(spark, f"{base}/totals", ["src", "day"])
 
-    return _start(totals, checkpoint_dir, "top_sources_per_day", write, trigger)
+    return _start(totals, checkpoint_dir, "top_sources_per_day", write, trigger, state_partitions)
 
 
 @contextmanager
-def _query_conf(spark: SparkSession, key: str, value: str):
-    """Set a SQL option while a query starts; the query keeps it, the session gets its old value back."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _query_conf(spark: SparkSession, settings: dict):
+    """Set SQL options while a query starts; the query keeps them, the session gets its old values back."""
+    old = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _window_day(window: str):
@@ -311,7 +341,7 @@ def _window_day(window: str):
 
 def start_daily_bytes_with_watermark(
     lines: DataFrame, closed_dir: str, checkpoint_dir: str, delay: str = "2 days",
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily bytes per source, each day emitted once it closes; later lines are dropped.
 
@@ -342,8 +372,8 @@ def start_daily_bytes_with_watermark(
         .option("path", closed_dir)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with _query_conf(lines.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
-        return writer.start()
+    single = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    return _start_with(lines.sparkSession, writer, state_partitions, single)
 
 
 def open_days_in_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ import shutil
 import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from flowstats.operators import daily as D
 from flowstats.operators import pairs as PR
 from flowstats.operators import parse
@@ -205,3 +207,14 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     # ... and replaced what it had written, so each line is there once.
     flows = S.read_batches(spark, f"{out}/flows").select("log_file", "byte_offset")
     assert flows.count() == flows.distinct().count() == 4
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    _land(spark, landing, 0, log_frame(spark, FILES[0], "f0.csv"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = S.start_daily_bytes_by_source(S.flow_log_stream(spark, landing), out, checkpoint, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = spark.read.format("statestore").load(checkpoint)
+    assert state.select(F.spark_partition_id()).distinct().count() <= 3
