@@ -260,3 +260,15 @@ def test_graph_jobs_split_a_hub_and_stay_exact(spark, monkeypatch):
     assert {comps["hub"], comps["leaf299"]} == {"hub"} and comps["c3"] == "c0" and comps["y"] == "x"
     hops = {r["host"]: r["hops"] for r in G.hosts_within_hops(df, "leaf000", 2).collect()}
     assert hops["leaf000"] == 0 and hops["hub"] == 1 and hops["leaf299"] == 2 and "c0" not in hops
+
+
+def test_distinct_peer_estimate_for_a_hot_source(spark):
+    from flowstats.operators import approx as A
+
+    # One source talks to 20000 peers (many repeats), others to a handful.
+    rows = [("hot", f"p{i % 20000}", 1) for i in range(60000)]
+    rows += [(f"s{j}", f"p{k}", 1) for j in range(50) for k in range(j % 7 + 1)]
+    df = spark.createDataFrame(rows, "src string, dst string, bytes bigint").repartition(6)
+    got = {r["src"]: r["peers_est"] for r in A.approx_distinct_peers_per_source(df).collect()}
+    assert abs(got["hot"] - 20000) <= 0.05 * 20000
+    assert all(abs(got[f"s{j}"] - (j % 7 + 1)) <= 1 for j in range(50))
