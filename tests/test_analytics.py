@@ -272,3 +272,20 @@ def test_distinct_peer_estimate_for_a_hot_source(spark):
     got = {r["src"]: r["peers_est"] for r in A.approx_distinct_peers_per_source(df).collect()}
     assert abs(got["hot"] - 20000) <= 0.05 * 20000
     assert all(abs(got[f"s{j}"] - (j % 7 + 1)) <= 1 for j in range(50))
+
+
+def test_quantiles_for_a_hot_source(spark):
+    from flowstats.operators import approx as A
+
+    rng = np.random.default_rng(5)
+    values = [int(v) for v in rng.lognormal(8, 2, 60000)]
+    rows = [("hot", "d", v) for v in values] + [("cold", "d", 7)]
+    df = spark.createDataFrame(rows, "src string, dst string, bytes bigint").repartition(6)
+    got = {r["src"]: r for r in A.approx_flow_bytes_quantiles(df).collect()}
+    ordered = sorted(values)
+    n = len(ordered)
+    for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        value = got["hot"][name]
+        ranks = [i + 1 for i, x in enumerate(ordered) if x == value]
+        assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+    assert (got["cold"]["n_flows"], got["cold"]["p50"], got["cold"]["p99"]) == (1, 7, 7)
