@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.llm import piece_encoding, simhash, token_counts
+from flowstats.llm import mixing, piece_encoding, repeated_substrings, secrets, simhash, token_counts, url_filter
 from flowstats.llm.common import whole_text
 from flowstats.sources.tables import read_table
 
@@ -54,3 +54,36 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles and its component at two bits or fewer."""
     return simhash.with_near_copies(documents(spark, tables_dir), shingle_words=3, max_bits=2)
+
+
+#: Listed hosts and path starts, with what to do with their pages.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open secrets of each document by kind with a digest of their spans, and the spans of all secrets."""
+    found = secrets.with_secrets(documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix with sources weighing 5, 2, 1 in turn takes of each document."""
+    return mixing.mix_documents(documents(spark, tables_dir))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document when strings of 400 bytes that occur elsewhere are removed."""
+    return repeated_substrings.without_repeats(documents(spark, tables_dir), length=400)
