@@ -107,7 +107,7 @@ def _extra_copies(sizes: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_documents(docs: DataFrame, identity: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``(identity, size, source_size, target, taken)`` of every document; ``taken`` counts repeats.
+    """``(identity, size, source_size, target, taken, copies)`` of every document; ``taken`` counts repeats.
 
     The same documents always give the same mix: which of equally long ones get
     the extra copy depends on a hash of their identity.  Null texts have size 0.
@@ -136,11 +136,25 @@ def mix_documents(docs: DataFrame, identity: str = "doc_id", text: str = "text",
         F.col("source").alias("of_source"), F.col("size").alias("of_size"), F.col("bucket").alias("of_bucket"),
         F.expr("upto * extra div n_docs - (upto - rows) * extra div n_docs").alias("quota")), "mix-quotas")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id", F.lit(1)), "id"))
+    copies = (F.floor("rate") + (F.col("place") <= F.col("quota")).cast("bigint")).cast("bigint")
     return (
         dealt.withColumn("place", place)
         .join(quotas, same_source & (F.col("size") == F.col("of_size")) & (F.col("bucket") == F.col("of_bucket")))
         .drop("of_source").join(by_source, same_source)
         .select(F.col("id").alias(identity), "size", "source_size", "target",
-                ((F.floor("rate") + (F.col("place") <= F.col("quota")).cast("bigint")) * F.col("size"))
-                .cast("bigint").alias("taken"))
+                (copies * F.col("size")).alias("taken"), copies.alias("copies"))
     )
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it has copies, all columns kept.
+
+    Rows without ``doc_id`` can't be told apart and are taken once.
+    """
+    own, copies = free_name(docs.columns, "mix_id"), free_name(docs.columns, "copies")
+    taken = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias(copies)).withColumnRenamed("doc_id", own)
+    repeated = (
+        docs.join(stored(taken.where(F.col(copies) > 0), "mix-copies"), F.col("doc_id") == F.col(own))
+        .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
+    )
+    return repeated.unionByName(docs.where(F.col("doc_id").isNull()))

@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.llm import mixing, piece_encoding, repeated_substrings, secrets, simhash, token_counts, url_filter
+from flowstats.llm import (
+    embedding_copies, fingerprints, language_id, mixing, piece_encoding, repeated_substrings, secrets, simhash,
+    token_counts, url_filter,
+)
 from flowstats.llm.common import whole_text
 from flowstats.sources.tables import read_table
 
@@ -87,3 +90,22 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document when strings of 400 bytes that occur elsewhere are removed."""
     return repeated_substrings.without_repeats(documents(spark, tables_dir), length=400)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by models learned from the labels of those not held out."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    models = language_id.fit_models(language_id.training_rows(docs))
+    return language_id.with_language(docs.select("doc_id", "text"), models).select(
+        "doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        "language.score", "language.accepted")
+
+
+def near_copies_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of each vector among those of its label at a cosine of 0.93 or more."""
+    return embedding_copies.near_copies(read_table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and their likeness."""
+    return fingerprints.compare_with_next(documents(spark, tables_dir))
