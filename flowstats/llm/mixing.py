@@ -25,7 +25,7 @@ SHARE_OF_ALL = 1.5
 MOST_COPIES = 2
 _TOLERANCE = 1e-12
 #: Documents of one source and size that one task puts in order; more are dealt into buckets.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
