@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from flowstats.sources.sinks import new_state_path
 
 
+_in_worker: dict = {}
+
+
+def made_once(shared, make):
+    """``make(shared.value)``, made once in each Python worker for a broadcast value.
+
+    Workers outlive jobs, so what an earlier operator kept is dropped first and
+    the memory of one operator is the most that a worker holds.
+    """
+    if _in_worker.get("shared") is not shared:
+        _in_worker.clear()
+        _in_worker.update(shared=shared, made=make(shared.value))
+    return _in_worker["made"]
+
+
 def free_name(taken: list[str], base: str) -> str:
     """A column name starting with ``base`` that is not in ``taken`` (case ignored)."""
     used = {name.lower() for name in taken}

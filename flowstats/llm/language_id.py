@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowstats.llm.common import free_name, stored
+from flowstats.llm.common import free_name, made_once, stored
 
 UNKNOWN = "und"
 #: Letters in a group: the one predicted and those before it.
@@ -34,7 +33,7 @@ TRAINING_TEXTS = 4_000
 #: Letter groups kept at most, the most frequent ones; this bounds what is broadcast.
 MOST_GROUPS = 600_000
 _DISCOUNT = 0.75
-_REMEMBERED = 500_000
+_REMEMBERED = 250_000
 _WORD = re.compile(r"[^\W\d_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -226,7 +225,7 @@ def fit_models(labelled: DataFrame, language: str = "lang", text: str = "text")
         for batch in batches:
             own = np.array([shared.value.languages.index(x) if x in shared.value.languages else -1
                             for x in batch.column(0).to_pylist()])
-            entropies = _identifier(shared).cross_entropies(batch.column(1).to_pylist())
+            entropies = made_once(shared, LanguageIdentifier).cross_entropies(batch.column(1).to_pylist())
             good = (own >= 0) & ~np.isnan(entropies[:, 0])
             lowest = entropies[good, own[good]]
             others = np.where(np.arange(entropies.shape[1]) == own[good][:, None], np.inf, entropies[good])
@@ -244,11 +243,6 @@ def fit_models(labelled: DataFrame, language: str = "lang", text: str = "text")
     return models._replace(worst=worst, sharpness=float(np.log(19) / min(gaps)) if gaps else 1.0)
 
 
-@lru_cache(maxsize=2)
-def _identifier(shared) -> LanguageIdentifier:
-    return LanguageIdentifier(shared.value)
-
-
 def with_language(docs: DataFrame, models: Models, text: str = "text", found: str = "language") -> DataFrame:
     """Add the struct ``found`` with ``lang``, ``score`` and ``accepted`` of each whole text.
 
@@ -260,7 +254,7 @@ def with_language(docs: DataFrame, models: Models, text: str = "text", found: st
     def identify(texts: pa.Array) -> pa.Array:
         names, scores, accepted = [], [np.empty(0)], [np.empty(0, bool)]
         for i in range(0, len(texts), 500):
-            part = _identifier(shared).identify(texts[i:i + 500].to_pylist())
+            part = made_once(shared, LanguageIdentifier).identify(texts[i:i + 500].to_pylist())
             names += part[0]
             scores.append(part[1])
             accepted.append(part[2])

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import codecs
 import re
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -34,7 +33,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.llm.common import merge_ranked
+from flowstats.llm.common import made_once, merge_ranked
 
 SPACE = "▁"
 #: Encoded words (and checked neighbours) that a task remembers.
@@ -189,11 +188,6 @@ class PieceEncoder:
         return pa.array([t.decode("utf-8", "replace-each-byte") for t in texts], pa.string())
 
 
-@lru_cache(maxsize=2)
-def _encoder(shared) -> PieceEncoder:
-    return PieceEncoder(shared.value)
-
-
 def piece_functions(spark: SparkSession, model_path: str):
     """``(encode, decode)``: functions from a text column to ids, and back.
 
@@ -204,11 +198,11 @@ def piece_functions(spark: SparkSession, model_path: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(shared).encode_batch(texts)
+        return made_once(shared, PieceEncoder).encode_batch(texts)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return _encoder(shared).decode_batch(ids)
+        return made_once(shared, PieceEncoder).decode_batch(ids)
 
     return encode, decode
 

@@ -19,7 +19,7 @@ a prefix scan over them gives the running count of the text.
 from __future__ import annotations
 
 import json
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.llm.common import merge_ranked
+from flowstats.llm.common import made_once, merge_ranked
 
 #: White space as the tokenizer defines it (Unicode's White_Space property).
 _WHITE = r"\t-\r \x85\xa0" + "".join(
@@ -142,11 +142,6 @@ class CountingTransducer:
         return self.emitted(whole.head) + whole.emitted + self.emitted(whole.tail)
 
 
-@lru_cache(maxsize=2)
-def _transducer(shared) -> CountingTransducer:
-    return CountingTransducer(shared.value)
-
-
 def token_count_function(spark: SparkSession, tokenizer_path: str):
     """A function from a text column to its number of tokens (null: 0).
 
@@ -157,7 +152,7 @@ def token_count_function(spark: SparkSession, tokenizer_path: str):
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        count_text = _transducer(shared).count
+        count_text = made_once(shared, CountingTransducer).count
         return pa.array([count_text(t.as_py() or "") for t in texts], pa.int64())
 
     return count
