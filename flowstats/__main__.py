@@ -30,7 +30,7 @@ from flowstats.operators import pairs as PR
 from flowstats.operators import parse
 from flowstats.operators import reports as REP
 from flowstats.plans import ingest, reports, stored
-from flowstats.sources.tables import read_log_files
+from flowstats.sources.tables import read_text_log
 
 REPORTS = {
     "source-total-report": reports.source_total_report,
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> dict:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"flowstats {args.job}").getOrCreate()
     mode = "overwrite" if args.overwrite else "errorifexists"
-    lines = read_log_files(spark, args.log_files) if args.log_files else None
+    lines = read_text_log(spark, args.log_files) if args.log_files else None
     if lines is not None and args.job != "daily-report" and args.job not in FILE_REPORTS:
         parser.error(f"{args.job} reads tables; use --tables")
     if args.job == "daily-report":

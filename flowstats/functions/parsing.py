@@ -35,9 +35,9 @@ MAX_EPOCH_S = 253402214399
 SECONDS_PER_DAY = 86400
 
 # An ASCII integer: optional sign, then digits only.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain or scientific decimal number such as 1765324800.125, .5 or 1.76532480025E9
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def line_tokens(line: Column) -> Column:
     """Non-empty comma-separated fields of a line, after one trailing CR is dropped."""
@@ -54,13 +54,15 @@ def truncated_seconds(token: Column) -> Column:
     """A plain or scientific number truncated toward zero, as BIGINT; NULL otherwise.
 
     Plain numbers are truncated on their text (the part before the point), so
-    any number of fraction digits is exact.  Scientific numbers go through an
-    exact decimal, and the cast to BIGINT truncates toward zero.  NaN,
+    any number of fraction digits is exact.  Scientific numbers go through a
+    decimal of 26 fraction digits; further ones are cut off, so that the decimal
+    isn't rounded up, and the cast to BIGINT truncates toward zero.  NaN,
     infinities, padded text and values beyond 64 bits give NULL.
     """
     whole = F.substring_index(token, ".", 1)
     plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
-    scientific = token.try_cast("decimal(38,18)").try_cast("bigint")
+    cut = F.regexp_replace(token, r"(\.[0-9]{26})[0-9]+", "$1")
+    scientific = cut.try_cast("decimal(38,26)").try_cast("bigint")
     exponent = token.contains("e") | token.contains("E")
     return F.when(token.rlike(_NUMBER), F.when(exponent, scientific).otherwise(plain))
 

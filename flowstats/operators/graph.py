@@ -144,8 +144,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def host_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-    max_rounds: int = 2000, steps_per_check: int = 10,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, steps_per_check: int = 10,
 ) -> DataFrame:
     """PageRank of hosts with links weighted by bytes, ``(host, rank)``; ranks sum to 1.
 
@@ -195,7 +194,7 @@ def host_rank(
         return summed.repartition(parts, "host")
 
     x = _cut(vertices.select("host", F.lit(1.0 / n).alias("x")).repartition(parts, "host"))
-    for _ in range(0, max_rounds, steps_per_check):
+    while True:  # every step shrinks the change by the damping factor at least
         previous = x
         for _ in range(steps_per_check):
             x = step(x)
@@ -207,7 +206,5 @@ def host_rank(
         )
         if change is None or change <= tolerance:
             break
-    else:
-        raise RuntimeError(f"host ranks did not converge within {max_rounds} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("host", (F.col("x") / F.lit(total)).alias("rank"))

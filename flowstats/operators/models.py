@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Smallest spread of a source's daily traffic, as a relative change, that scores are measured in.
+LEAST_SPREAD = 0.05
+
+
 def forecast_daily_bytes(daily: DataFrame, horizon: int = 7, window: int = 28) -> DataFrame:
     """Forecast each source's bytes for the ``horizon`` days after the log's last day.
 
@@ -56,43 +60,32 @@ def day_anomaly_scores(daily: DataFrame, min_history: int = 3, against: str = "p
     The score is a z-score of ``log1p(total_bytes)``: the day is compared
     with the mean and sample standard deviation of the source's earlier
     active days (``against="past"``, so a day can be scored once it ends) or
-    of all its other active days (``against="others"``).  Scores are NULL
-    with fewer than ``min_history`` comparison days or no spread.  The
-    window per source is bounded by its active days.  Output:
+    of all its other active days (``against="others"``).  A spread below
+    ``LEAST_SPREAD`` counts as that much, so a jump from a steady level scores
+    high and equal relative changes score alike at every level.  Scores are
+    NULL with fewer than ``min_history`` comparison days.  Output:
     ``(src, day, total_bytes, baseline_bytes, score)``, ``baseline_bytes``
     being the typical day (``expm1`` of the comparison mean).
     """
     v = F.log1p(F.greatest(F.col("total_bytes").cast("double"), F.lit(0.0)))
     if against == "past":
         w = Window.partitionBy("src").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        stats = [
-            F.count(F.lit(1)).over(w).alias("_n"),
-            F.coalesce(F.sum(v).over(w), F.lit(0.0)).alias("_s"),
-            F.coalesce(F.sum(v * v).over(w), F.lit(0.0)).alias("_ss"),
-        ]
-        scored = daily.select("src", "day", "total_bytes", v.alias("_v"), *stats)
-        n = F.col("_n").cast("double")
-        s_, ss = F.col("_s"), F.col("_ss")
     elif against == "others":
         w = Window.partitionBy("src")
-        scored = daily.select(
-            "src", "day", "total_bytes", v.alias("_v"),
-            (F.count(F.lit(1)).over(w) - 1).alias("_n"),
-            (F.sum(v).over(w) - v).alias("_s"),
-            (F.sum(v * v).over(w) - v * v).alias("_ss"),
-        )
-        n = F.col("_n").cast("double")
-        s_, ss = F.col("_s"), F.col("_ss")
     else:
         raise ValueError(f"against must be 'past' or 'others', not {against!r}")
-    mean = F.try_divide(s_, n)
-    var = F.try_divide(ss - n * mean * mean, n - 1)
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    enough = (n >= min_history) & (std > 1e-12)
+    scored = daily.select(
+        "src", "day", "total_bytes", v.alias("_v"), F.count(F.lit(1)).over(w).alias("_n"),
+        F.avg(v).over(w).alias("_mean"), F.stddev_samp(v).over(w).alias("_std"))
+    value, n, mean, std = (F.col(c) for c in ("_v", "_n", "_mean", "_std"))
+    if against == "others":  # take the day itself out of the mean and the squared deviations
+        rest = F.try_divide(n * mean - value, n - 1)
+        squares = std * std * (n - 1) - (value - mean) * (value - rest)
+        n, mean, std = n - 1, rest, F.sqrt(F.greatest(F.try_divide(squares, n - 2), F.lit(0.0)))
     return scored.select(
         "src", "day", "total_bytes",
         F.when(n >= 1, F.round(F.expm1(mean)).cast("bigint")).alias("baseline_bytes"),
-        F.when(enough, F.try_divide(F.col("_v") - mean, std)).alias("score"),
+        F.when(n >= min_history, (value - mean) / F.greatest(std, F.lit(LEAST_SPREAD))).alias("score"),
     )
 
 
@@ -123,8 +116,12 @@ FEATURES = ["log_daily_bytes", "active_share", "log_peers", "top_peer_share", "l
 
 
 def cluster_sources(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """k-means clusters of sources over standardised features, ``(src, cluster, *features)``."""
+    """k-means clusters of sources over standardised features, ``(src, cluster, *features)``.
+
+    Centres move until they stay in place.  ``features`` is read many times and
+    should be stored.
+    """
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(features)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    model = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, maxIter=50).fit(scaled)
+    model = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, maxIter=100_000).fit(scaled)
     return model.transform(scaled).select("src", F.col("cluster").cast("int").alias("cluster"), *FEATURES)

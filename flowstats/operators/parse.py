@@ -71,7 +71,8 @@ def _fail_on(bad: Column, message: Column) -> Column:
     return F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
 
 
-def _line_ref() -> Column:
+def line_reference() -> Column:
+    """Error text that names a line's file, offset (``?`` where unknown) and status."""
     return F.concat(
         F.lit("malformed log line: log_file="),
         F.coalesce(F.col("log_file"), F.lit("?")),
@@ -86,7 +87,7 @@ def _keep(classified: DataFrame, accepted: tuple[str, ...], on_malformed: str) -
     if on_malformed == "drop":
         return classified.where(F.col("status").isin(*accepted))
     if on_malformed == "fail":
-        return classified.where(_fail_on(~F.col("status").isin(*accepted), _line_ref()))
+        return classified.where(_fail_on(~F.col("status").isin(*accepted), line_reference()))
     raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
 
 
@@ -181,3 +182,21 @@ def mirror_flows(edges: DataFrame) -> DataFrame:
         F.col("bytes").alias("bytes"),
     )
     return edges.select(*carried, F.inline(F.array(sent, recv)))
+
+
+def delivered_once(log: DataFrame) -> DataFrame:
+    """The lines of a log without files that repeat another file's content.
+
+    Files that hold the same set of ``(byte_offset, line)`` are one delivery,
+    whatever their names; the one that landed first stays, the smaller name
+    among equals.  Each file is reduced to its number of distinct lines and two
+    order-free sums of their hashes before files are compared.
+    """
+    lines = log.select(
+        "log_file", "landed_at", F.xxhash64("byte_offset", "line").alias("_one"), F.hash("line", "byte_offset").alias("_two"))
+    distinct = lines.groupBy("log_file", "_one", "_two").agg(F.min("landed_at").alias("landed_at"))
+    files = distinct.groupBy("log_file").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_lines"),
+        F.bit_xor("_one").alias("_print"), F.sum(F.col("_two").cast("bigint")).alias("_sum"))
+    first = F.min_by("log_file", F.struct("landed_at", "log_file")).alias("log_file")
+    return log.join(files.groupBy("_lines", "_print", "_sum").agg(first), "log_file", "left_semi")

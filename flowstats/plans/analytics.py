@@ -14,6 +14,7 @@ from flowstats.operators import graph as G
 from flowstats.operators import models as M
 from flowstats.operators import pairs as PR
 from flowstats.plans import traffic as T
+from flowstats.sources.sinks import shared_state_dir
 
 # The NAT gateway of the monitored network, the default start of a trace.
 GATEWAY = "172.16.0.1"
@@ -72,6 +73,7 @@ def source_day_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame
 def source_traffic_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Sources grouped by traffic level, regularity and peer mix."""
     features = M.source_features(T.daily(spark, tables_dir), PR.pair_traffic(T.pair_flows(spark, tables_dir)))
-    return M.cluster_sources(features, k)
+    shared_state_dir(spark)
+    return M.cluster_sources(features.checkpoint(), k)
 
 

@@ -28,6 +28,12 @@ def ingest_flow_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.select(*FLOW_COLUMNS)
 
 
+def ingest_flow_log_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flows of the log's ok lines, with files that were delivered again counted once."""
+    log = parse.delivered_once(read_flow_log(spark, tables_dir))
+    return parse.with_day(parse.parse_timed_flows(log)).select(*FLOW_COLUMNS)
+
+
 def ingest_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records of the typed export, one per flow_id, with their UTC day."""
     return REC.valid_flow_records(read_flow_records(spark, tables_dir))
@@ -49,17 +55,27 @@ def _write_counts(spark: SparkSession, counts: DataFrame, path: str) -> dict[str
     return {row[0]: int(row[1]) for row in written}
 
 
-def run_ingest_flow_log(spark: SparkSession, tables_dir: str, output_dir: str) -> IngestRun:
+def _write_by_day(flows: DataFrame, path: str) -> None:
+    """Write flows partitioned by day, rebalanced first so that files follow the size of each day."""
+    flows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def run_ingest_flow_log(
+    spark: SparkSession, tables_dir: str, output_dir: str, deduplicate: bool = False,
+) -> IngestRun:
     """Write ``flows`` (partitioned by day), ``quarantine`` and ``line_counts`` under ``output_dir``.
 
     The quarantine keeps each rejected line unchanged with its status.  Line
     counts per status come from the written tables, so they describe exactly
-    what was stored.
+    what was stored.  With ``deduplicate``, files that were delivered again are
+    left out of all three.
     """
     base = output_dir.rstrip("/")
     flows_path, quarantine_path, counts_path = f"{base}/flows", f"{base}/quarantine", f"{base}/line_counts"
     log = read_flow_log(spark, tables_dir)
-    ingest_flow_log(spark, tables_dir).write.mode("overwrite").partitionBy("day").parquet(flows_path)
+    if deduplicate:
+        log = parse.delivered_once(log)
+    _write_by_day(parse.with_day(parse.parse_timed_flows(log)).select(*FLOW_COLUMNS), flows_path)
     parse.quarantine_malformed_lines(log).write.mode("overwrite").parquet(quarantine_path)
     ok_lines = spark.read.parquet(flows_path).count()
     counts = (
@@ -76,7 +92,7 @@ def run_ingest_flow_records(spark: SparkSession, tables_dir: str, output_dir: st
     base = output_dir.rstrip("/")
     flows_path, quarantine_path, counts_path = f"{base}/flows", f"{base}/quarantine", f"{base}/reason_counts"
     records = read_flow_records(spark, tables_dir)
-    REC.valid_flow_records(records).write.mode("overwrite").partitionBy("day").parquet(flows_path)
+    _write_by_day(REC.valid_flow_records(records), flows_path)
     REC.invalid_flow_records(records).write.mode("overwrite").parquet(quarantine_path)
     counts = REC.audit_flow_records(records)
     return IngestRun(flows_path, quarantine_path, counts_path, _write_counts(spark, counts, counts_path))

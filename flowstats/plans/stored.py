@@ -111,7 +111,8 @@ def _upsert(
 
     Snapshots live under ``<target>/snapshots/<n>`` and the applied batches in
     ``<target>/batches``; a new snapshot is written completely before its batch
-    is recorded, so a failed run leaves the previous snapshot current.
+    is recorded, so a failed run leaves the previous snapshot current.  A run
+    passes over the folder of a snapshot that was never recorded.
     """
     base = target_dir.rstrip("/")
     batches = _applied_batches(spark, base)
@@ -123,10 +124,13 @@ def _upsert(
             return latest_snapshot_path(spark, base)
         version = int(batches.agg(F.max("version")).first()[0])
         current = spark.read.parquet(f"{base}/snapshots/{version}")
-    path = f"{base}/snapshots/{version + 1}"
+    version += 1
+    while sinks.path_exists(spark, f"{base}/snapshots/{version}"):
+        version += 1
+    path = f"{base}/snapshots/{version}"
     fold(current).write.mode("errorifexists").parquet(path)
     record = spark.createDataFrame(
-        [(batch_id, version + 1, dt.datetime.now(dt.timezone.utc))],
+        [(batch_id, version, dt.datetime.now(dt.timezone.utc))],
         "batch_id string, version bigint, applied_at timestamp",
     )
     record.write.mode("append").parquet(f"{base}/batches")

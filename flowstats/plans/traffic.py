@@ -159,6 +159,11 @@ def pair_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.pair_traffic(pair_flows(spark, tables_dir))
 
 
+def pair_traffic_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes each way per ordered host pair, with log files that were delivered again counted once."""
+    return PR.pair_traffic(parse.parse_pair_flows(parse.delivered_once(read_flow_log(spark, tables_dir))))
+
+
 def host_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: bytes sent, bytes received and distinct peers."""
     return PR.host_traffic_totals(PR.pair_traffic(pair_flows(spark, tables_dir)))

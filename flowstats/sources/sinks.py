@@ -30,7 +30,8 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back as ``(key, value)`` in file order."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n").orderBy(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     parts = F.split(F.col("value"), "\t", 2)
     return raw.select(parts[0].alias("key"), parts[1].alias("value"))
 

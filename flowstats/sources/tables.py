@@ -109,7 +109,7 @@ def read_text_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     so a ``\\r`` before it stays on the line, as in the table form;
     ``landed_at`` is the file's modification time.
     """
-    return spark.read.text(paths).select(
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("log_file"),
         F.lit(None).cast("bigint").alias("byte_offset"),
         F.col("value").alias("line"),

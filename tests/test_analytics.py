@@ -177,6 +177,16 @@ def test_anomaly_scores_match_brute_force(spark):
     assert past[("b", dt.date(2026, 1, 2))] is None and others[("b", dt.date(2026, 1, 1))] is None
 
 
+def test_jumps_from_steady_levels_score_alike(spark):
+    days = [dt.date(2026, 1, d) for d in range(1, 10)]
+    rows = [(f"s{level}", d, level * (3 if i == 8 else 1)) for level in (1000, 10**6, 10**11) for i, d in enumerate(days)]
+    for against in ("past", "others"):
+        scores = {r["src"]: r["score"] for r in M.day_anomaly_scores(_daily(spark, rows), against=against).collect()
+                  if r["day"] == days[-1]}
+        assert min(scores.values()) > 10
+        assert max(scores.values()) == pytest.approx(min(scores.values()), rel=1e-2)
+
+
 def test_clusters_recover_planted_groups(spark):
     days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(20)]
     daily, traffic_rows = [], []

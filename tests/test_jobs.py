@@ -268,3 +268,23 @@ def test_command_line_table_jobs(spark, small_tables, scratch):
     assert first == again
     with pytest.raises(SystemExit):
         main(["upsert-profiles", "--tables", small_tables, "--out", target])
+
+
+def test_files_delivered_again_count_once(spark, scratch):
+    good, other = "a,b,x,x,x,x,5,x,1460073600,x,x,x", "b,a,x,x,x,x,7,x,1460073600,x,x,x"
+    log = log_frame(spark, [good, good, other], "first.csv")
+    again = log.selectExpr("'again.csv' as log_file", "byte_offset", "line", "landed_at + interval 1 day as landed_at")
+    longer = log_frame(spark, [good, good, other, good], "longer.csv")
+    tables = tables_from(spark, os.path.join(scratch, "tables"), flow_log=log.unionByName(again).unionByName(again).unionByName(longer))
+    flows = ingest.ingest_flow_log_deduplicated(spark, tables).collect()
+    assert sorted(r["log_file"] for r in flows) == ["first.csv"] * 3 + ["longer.csv"] * 4
+    pairs = {(r["host"], r["peer"]): (r["sent_bytes"], r["recv_bytes"]) for r in traffic.pair_traffic_deduplicated(spark, tables).collect()}
+    assert pairs == {("a", "b"): (25, 14), ("b", "a"): (14, 25)}
+
+
+def test_upsert_goes_on_after_a_snapshot_that_was_never_recorded(spark, small_tables, scratch):
+    target = os.path.join(scratch, "counters")
+    spark.range(1).write.parquet(f"{target}/snapshots/1")
+    path = stored.run_upsert_pair_counters(spark, small_tables, target, "one")
+    assert path.endswith("/2") and stored.latest_snapshot_path(spark, target) == path
+    assert stored.run_upsert_pair_counters(spark, small_tables, target, "one") == path

@@ -104,6 +104,9 @@ STATUS_CASES = [
     ("a,b,x,x,x,x,5,x,1460073600,x,x,x,x", "bad_width", 5, None),
     ("a,b,x,x,x,x,5.0,x,1460073600,x,x,x", "bad_bytes", None, None),
     ("a,b,x,x,x,x, 5,x,1460073600,x,x,x", "bad_bytes", None, None),
+    ("a,b,x,x,x,x,5\r,x,1460073600,x,x,x", "bad_bytes", None, None),
+    ("a,b,x,x,x,x,5,x,1460073600\r,x,x,x", "bad_time", 5, None),
+    ("a,b,x,x,x,x,5,x,1460073599.99999999999999999999999999999999E0,x,x,x", "ok", 5, 1460073599),
     ("a,b,x,x,x,x,9223372036854775808,x,1460073600,x,x,x", "bad_bytes", None, None),
     ("﻿sa,da,x,x,x,x,bytes,x,time,x,x,x", "bad_bytes", None, None),
     ("a,b,x,x,x,x,5,x,noon,x,x,x", "bad_time", 5, None),
