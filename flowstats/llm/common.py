@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like ``stored``, laid out by ``key`` so that later joins on it leave these rows in place.
+
+    Spark keeps such a layout with a table's name only, so the table is named
+    for as long as it takes to look it up.
+    """
+    spark = df.sparkSession
+    path = new_state_path(spark, purpose)
+    name = f"{purpose}_{uuid4().hex}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").option("path", path).bucketBy(buckets, key).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay, as they lie outside the warehouse
+    return rows
+
+
 def whole_text(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

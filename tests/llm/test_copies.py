@@ -98,6 +98,21 @@ def test_repeated_strings_are_removed(docs, no_docs):
     assert repeated_substrings.without_repeats(no_docs).count() == 0
 
 
+def test_passages_shared_by_chains_of_texts_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(repeated_substrings, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(repeated_substrings, "BUCKET_SUFFIXES", 500)
+    rng = np.random.default_rng(5)
+    pool = "".join(map(chr, rng.integers(97, 123, 3_000)))
+    texts = []
+    for i in range(60):  # stretches of one text, overlapping at any offset, between letters of their own
+        cuts = [(a, a + n) for a, n in zip(rng.integers(0, 2_900, 3), rng.integers(30, 900, 3))]
+        texts.append("".join("".join(map(chr, rng.integers(65, 91, 40))) + pool[a:b] for a, b in cuts))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    for length in (400, 90):
+        found = repeated_substrings.without_repeats(table, length)
+        assert Counter(map(tuple, found.collect())) == brute_repeats(table.collect(), length)
+
+
 def test_difference_covers_have_every_difference():
     for r in range(5):
         period, cover = repeated_substrings.difference_cover(r)
