@@ -1,13 +1,14 @@
 """Per-source models of daily traffic: trend forecasts, anomaly scores and clusters.
 
-All three start from the daily table ``(src, day, total_bytes)``.  Scores
-use per-source sums, forecasts a bounded window of recent days per source,
-so a source's whole series is never collected into one place.  Clustering uses Spark ML's k-means on a
-handful of per-source features.
+All three start from the daily table ``(src, day, total_bytes)``, which holds
+one row for each active day of a source however many flows it sent.
+Clustering uses Spark ML's k-means on a handful of per-source features.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -18,39 +19,37 @@ from pyspark.sql import functions as F
 LEAST_SPREAD = 0.05
 
 
-def forecast_daily_bytes(daily: DataFrame, horizon: int = 7, window: int = 28) -> DataFrame:
+def forecast_daily_bytes(daily: DataFrame, horizon: int = 7, half_life: float = 14.0, until: dt.date | None = None) -> DataFrame:
     """Forecast each source's bytes for the ``horizon`` days after the log's last day.
 
     Daily bytes are heavy-tailed and most sources are idle on most days, so
-    the forecast is a robust level: the median of the source's last
-    ``window`` calendar days, idle days counting as zero, for every day
-    ahead.  On a held-out final week it beats both a least-squares trend and
-    the all-zero forecast (tested).  Each source's window holds at most
-    ``window`` values, so the median is taken on a bounded array.  Output:
-    ``(src, day, horizon, forecast_bytes, active_days_in_window)``.
+    the forecast is a robust level: the weighted median of all days of the
+    log, idle days counting as zero, where a day weighs half as much as one
+    ``half_life`` days later.  Days after ``until`` (when the log was last
+    delivered) come from wrong clocks and are left out.  Output:
+    ``(src, day, horizon, forecast_bytes, active_days)``.
     """
-    last_day = daily.agg(F.max("day")).first()[0]
+    past = daily if until is None else daily.where(F.col("day") <= F.lit(until))
+    first_day, last_day = past.agg(F.min("day"), F.max("day")).first()
     if last_day is None:
         return daily.sparkSession.createDataFrame(
-            [], "src string, day date, horizon int, forecast_bytes bigint, active_days_in_window int"
+            [], "src string, day date, horizon int, forecast_bytes bigint, active_days int"
         )
-    first = F.date_sub(F.lit(last_day), window - 1)
-    in_window = F.col("day") >= first
-    recent = daily.groupBy("src").agg(
-        F.collect_list(F.when(in_window, F.col("total_bytes"))).alias("_values")
-    )
-    active = F.size("_values")
-    dense = F.sort_array(F.concat(F.col("_values"), F.array_repeat(F.lit(0).cast("bigint"), F.lit(window) - active)))
-    level = recent.select(
-        "src", F.element_at(dense, (window - 1) // 2 + 1).alias("_level"), active.alias("active_days_in_window")
+    fade = 0.5 ** (1 / half_life)
+    all_days = (1 - fade ** ((last_day - first_day).days + 1)) / (1 - fade)
+    weight = F.pow(F.lit(fade), F.date_diff(F.lit(last_day), "day"))
+    from_the_top = Window.partitionBy("src").orderBy(F.desc("total_bytes"), F.desc("day"))
+    level = past.withColumn("_above", F.sum(weight).over(from_the_top)).groupBy("src").agg(
+        F.max(F.when(F.col("_above") > all_days / 2, F.col("total_bytes"))).alias("_level"),
+        F.count(F.lit(1)).cast("int").alias("active_days"),
     )
     steps = level.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return steps.select(
         "src",
         F.date_add(F.lit(last_day), F.col("horizon")).alias("day"),
-        F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(F.col("_level"), F.lit(0)).cast("bigint").alias("forecast_bytes"),
-        F.col("active_days_in_window").cast("int").alias("active_days_in_window"),
+        "horizon",
+        F.greatest("_level", F.lit(0)).cast("bigint").alias("forecast_bytes"),
+        "active_days",
     )
 
 

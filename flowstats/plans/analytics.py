@@ -8,6 +8,7 @@ daily traffic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowstats.operators import approx as A
 from flowstats.operators import graph as G
@@ -15,6 +16,7 @@ from flowstats.operators import models as M
 from flowstats.operators import pairs as PR
 from flowstats.plans import traffic as T
 from flowstats.sources.sinks import shared_state_dir
+from flowstats.sources.tables import read_flow_log
 
 # The NAT gateway of the monitored network, the default start of a trace.
 GATEWAY = "172.16.0.1"
@@ -62,7 +64,9 @@ def approx_heavy_hitter_pairs(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def forecast_source_daily_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source's bytes forecast for the seven days after the log ends (robust recent level)."""
-    return M.forecast_daily_bytes(T.daily(spark, tables_dir))
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("landed_at")) / 86400).cast("int"))
+    last_landing = read_flow_log(spark, tables_dir).agg(landed).first()[0]
+    return M.forecast_daily_bytes(T.daily(spark, tables_dir), until=last_landing)
 
 
 def source_day_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

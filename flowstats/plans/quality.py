@@ -34,13 +34,15 @@ def redelivered_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each file gets an order-free fingerprint, the XOR of a 64-bit hash of
     every ``(byte_offset, line)``, plus its line count; files sharing both are
-    copies.  Output: ``(log_file, landed_at, n_lines, first_delivery,
-    first_landed_at)`` for every delivery after the first (by landing time,
+    copies.  Output: ``(log_file, landed_at, n_lines, flow_bytes,
+    first_delivery, first_landed_at)``, ``flow_bytes`` being what the daily jobs
+    count twice, for every delivery after the first (by landing time,
     then name).  Only one row per file crosses the second shuffle.
     """
-    per_file = read_flow_log(spark, tables_dir).groupBy("log_file").agg(
+    per_file = parse.classify_lines(read_flow_log(spark, tables_dir)).groupBy("log_file").agg(
         F.bit_xor(F.xxhash64("byte_offset", "line")).alias("_print"),
         F.count(F.lit(1)).alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col("status") == P.OK, F.col("bytes"))), F.lit(0)).alias("flow_bytes"),
         F.min("landed_at").alias("landed_at"),
     )
     first = F.min_by(F.struct("log_file", "landed_at"), F.struct("landed_at", "log_file"))
@@ -51,7 +53,7 @@ def redelivered_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         per_file.join(originals, ["_print", "n_lines"])
         .where(F.col("log_file") != F.col("_first.log_file"))
         .select(
-            "log_file", "landed_at", "n_lines",
+            "log_file", "landed_at", "n_lines", "flow_bytes",
             F.col("_first.log_file").alias("first_delivery"),
             F.col("_first.landed_at").alias("first_landed_at"),
         )

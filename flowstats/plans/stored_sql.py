@@ -103,8 +103,7 @@ SELECT host, peer, CAST(sum(s) AS BIGINT) AS sent_bytes, CAST(sum(r) AS BIGINT)
 GROUP BY host, peer
 """
 
-REDELIVERED_LOG_FILES = r"""
-WITH files AS (
+REDELIVERED_LOG_FILES = _BASE + r""", files AS (
   SELECT log_file, CAST(min(landed_at) AS TIMESTAMP) AS landed_at, count(*) AS n_lines,
          md5(string_agg(byte_offset || ':' || coalesce(line, '\0'), chr(10) ORDER BY byte_offset)) AS content
   FROM flow_log GROUP BY log_file
@@ -112,7 +111,10 @@ WITH files AS (
   SELECT *, first_value(log_file) OVER w AS first_delivery, first_value(landed_at) OVER w AS first_landed_at
   FROM files WINDOW w AS (PARTITION BY content, n_lines ORDER BY landed_at, log_file)
 )
-SELECT log_file, landed_at, n_lines, first_delivery, first_landed_at FROM ranked WHERE log_file <> first_delivery
+SELECT log_file, landed_at, n_lines,
+       (SELECT CAST(coalesce(sum(bytes), 0) AS BIGINT) FROM ok WHERE ok.log_file = ranked.log_file) AS flow_bytes,
+       first_delivery, first_landed_at
+FROM ranked WHERE log_file <> first_delivery
 """
 
 FEED_QUALITY_BY_SENSOR = _BASE + """

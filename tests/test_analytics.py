@@ -126,15 +126,18 @@ def _daily(spark, rows):
     return spark.createDataFrame(rows, "src string, day date, total_bytes bigint")
 
 
-def test_forecast_is_the_median_of_the_recent_window(spark):
+def test_forecast_is_the_faded_median_of_all_days(spark):
     start = dt.date(2026, 1, 1)
-    rows = [("s", start + dt.timedelta(days=i), 100 + i) for i in range(40) if i % 5 != 3]
-    rows += [("rare", start + dt.timedelta(days=39), 10**9)]
-    got = M.forecast_daily_bytes(_daily(spark, rows), horizon=3, window=28).orderBy("src", "horizon").collect()
-    recent = sorted([b for _, d, b in rows[:-1] if (start + dt.timedelta(days=39) - d).days < 28] + [0] * 6)
-    assert [r["forecast_bytes"] for r in got if r["src"] == "s"] == [recent[13]] * 3
-    assert [r["forecast_bytes"] for r in got if r["src"] == "rare"] == [0, 0, 0]
-    assert [r["day"] for r in got if r["src"] == "s"] == [start + dt.timedelta(days=40 + h) for h in (0, 1, 2)]
+    rows = [("s", start + dt.timedelta(days=i), 100 + i * 7 % 40) for i in range(60) if i % 5 != 3]
+    rows += [("rare", start + dt.timedelta(days=59), 10**9), ("s", dt.date(2031, 5, 1), 3)]  # the last: a wrong clock
+    got = M.forecast_daily_bytes(_daily(spark, rows), horizon=3, until=dt.date(2026, 3, 4)).collect()
+    known = {d: b for s, d, b in rows[:-2]}
+    days = sorted((known.get(start + dt.timedelta(days=i), 0), 0.5 ** ((59 - i) / 14)) for i in range(60))
+    below = np.cumsum([w for _, w in days])
+    want = days[int(np.argmax(below >= below[-1] / 2))][0]
+    assert want > 0
+    assert sorted((r["src"], r["day"], r["forecast_bytes"]) for r in got) == [
+        (s, start + dt.timedelta(days=59 + h), b) for s, b in (("rare", 0), ("s", want)) for h in (1, 2, 3)]
 
 
 def test_forecast_beats_baselines_on_held_out_week(spark, odd_tables):
@@ -145,7 +148,7 @@ def test_forecast_beats_baselines_on_held_out_week(spark, odd_tables):
     actual = {(r["src"], r["day"]): r["total_bytes"] for r in daily.where(F.col("day") > cut).collect()}
     sources = {r["src"] for r in history.select("src").distinct().collect()}
     days = [cut + dt.timedelta(days=h) for h in range(1, 8)]
-    forecast = {(r["src"], r["day"]): r["forecast_bytes"] for r in M.forecast_daily_bytes(history, 7, 28).collect()}
+    forecast = {(r["src"], r["day"]): r["forecast_bytes"] for r in M.forecast_daily_bytes(history, 7).collect()}
 
     def errors(pred):
         pairs = [(max(pred.get((s, d), 0), 0), max(actual.get((s, d), 0), 0)) for s in sources for d in days]
@@ -153,7 +156,7 @@ def test_forecast_beats_baselines_on_held_out_week(spark, odd_tables):
 
     mae, log_mae = errors(forecast)
     zero_mae, zero_log_mae = errors({})
-    assert mae <= zero_mae and log_mae < zero_log_mae
+    assert mae < zero_mae and log_mae < zero_log_mae
 
 
 def test_anomaly_scores_match_brute_force(spark):
