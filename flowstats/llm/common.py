@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -94,11 +95,17 @@ def pair_slices(rows: DataFrame, keys: list[str], identity: str, limit: int) ->
     )
 
 
+#: Parts of a word from which on a queue finds the next merge faster than a search.
+_LONG_WORD = 100
+
+
 def merge_ranked(parts: list[str], ranks: dict[str, int], between: str = "") -> list[str]:
     """Byte-pair merging: join the neighbours of the lowest rank, the leftmost of equals, until none has one.
 
-    ``ranks`` is keyed by both parts with ``between`` in the middle.  ``parts`` is changed and returned.
+    ``ranks`` is keyed by both parts with ``between`` in the middle.  ``parts`` is changed; use what is returned.
     """
+    if len(parts) > _LONG_WORD:
+        return _merge_long(parts, ranks, between)
     none = len(ranks)
     rank = ranks.get
     found = [rank(a + between + b, none) for a, b in zip(parts, parts[1:])]
@@ -111,3 +118,30 @@ def merge_ranked(parts: list[str], ranks: dict[str, int], between: str = "") ->
         if i < len(found):
             found[i] = rank(parts[i] + between + parts[i + 1], none)
     return parts
+
+
+def _merge_long(parts: list[str | None], ranks: dict[str, int], between: str) -> list[str]:
+    """``merge_ranked`` with a queue of merges, so that time hardly grows faster than the word."""
+    end = len(parts)
+    before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+
+    def rank(i: int) -> int | None:
+        if i < 0 or parts[i] is None or after[i] == end:
+            return None
+        return ranks.get(parts[i] + between + parts[after[i]])
+
+    queue = [(found, i) for i in range(end) if (found := rank(i)) is not None]
+    heapify(queue)
+    while queue:
+        best, i = heappop(queue)
+        if rank(i) != best:  # one of the two has been merged since
+            continue
+        gone = after[i]
+        parts[i] += parts[gone]
+        parts[gone], after[i] = None, after[gone]
+        if after[i] < end:
+            before[after[i]] = i
+        for at in (before[i], i):
+            if (found := rank(at)) is not None:
+                heappush(queue, (found, at))
+    return [part for part in parts if part is not None]

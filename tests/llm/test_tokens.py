@@ -54,6 +54,16 @@ def test_counts_equal_the_library_for_any_chunks(tokenizers_dir, monkeypatch):
         assert transducer.count(text) == len(library.encode(text, add_special_tokens=False).ids), text
 
 
+def test_long_words_equal_the_library(tokenizers_dir):
+    path = f"{tokenizers_dir}/byte_bpe_50k.json"
+    library = tokenizers.Tokenizer.from_file(path)
+    transducer = token_counts.CountingTransducer(token_counts.load_merges(path))
+    rng = random.Random(7)
+    words = ["".join(rng.choices("aaeinrstTHEé中", k=rng.choice([101, 150, 3000]))) for _ in range(200)]
+    for word in [*words, "a" * 100_000, "the" * 50_000]:
+        assert transducer.count(word) == len(library.encode(word, add_special_tokens=False).ids), word[:99]
+
+
 def test_counts_of_documents(docs, no_docs, tokenizers_dir):
     path = f"{tokenizers_dir}/byte_bpe_50k.json"
     library = tokenizers.Tokenizer.from_file(path)
