@@ -4,7 +4,7 @@ Each text is scanned as it stands.  Then a worklist unwraps it: percent-escapes
 and Unicode escapes are decoded over the whole text; runs of base64 are decoded
 and, where the bytes are compressed, decompressed.  Every new layer is scanned
 and unwrapped in turn until nothing new comes up; a layer that was seen before
-is skipped, so cycles end.  Each character of a layer knows which characters of
+at the same place is skipped, so cycles end.  Each character of a layer knows which characters of
 the original text it came from, so all findings are given as spans there.
 """
 
@@ -136,13 +136,17 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     """The open secrets of a text, and all secrets, each as ``(start, number of the kind, end)`` in order."""
     base = scan(text)
     found = set(base)
-    seen, waiting = {text}, list(_unwrapped(Layer(text)))
+    scans = {text: base}
+    seen, waiting = {(text, 0, len(text))}, list(_unwrapped(Layer(text)))
     while waiting:
         layer = waiting.pop()
-        if layer.text in seen:
+        place = (layer.text, *layer.span(0, len(layer.text)))
+        if place in seen:
             continue
-        seen.add(layer.text)
-        for start, kind, end in scan(layer.text):
+        seen.add(place)
+        if layer.text not in scans:
+            scans[layer.text] = scan(layer.text)
+        for start, kind, end in scans[layer.text]:
             start, end = layer.span(start, end)
             found.add((start, kind, end))
         waiting += _unwrapped(layer)
