@@ -1,11 +1,12 @@
 """Secrets in texts, also inside encoded and compressed parts.
 
 Each text is scanned as it stands.  Then a worklist unwraps it: percent-escapes
-and Unicode escapes are decoded over the whole text; runs of base64 are decoded
-and, where the bytes are compressed, decompressed.  Every new layer is scanned
-and unwrapped in turn until nothing new comes up; a layer that was seen before
-at the same place is skipped, so cycles end.  Each character of a layer knows which characters of
-the original text it came from, so all findings are given as spans there.
+and Unicode escapes are decoded over the whole text, and each character of such
+a layer knows which characters of the original text it came from.  Runs of
+base64, also wrapped over lines, are decoded to bytes.  Whatever these hold is
+unwrapped in turn, decompressed and decoded until nothing new comes up, and its
+secrets are given the span of the run.  A layer that was seen before in the same
+place is skipped, so cycles end.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,8 @@ _LONG_RUN = re.compile(r"(?<!\S)\S{16,}")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The rest of a base64 run on the next line, which it fills or ends with padding.
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]++(?:={1,2}|(?=[ \t]*(?:[\r\n]|\Z))))")
 _ESCAPES = (re.compile(r"(?:%[0-9A-Fa-f]{2})+"), re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+"))
 
 _FOUND = T.StructType([
@@ -44,7 +48,7 @@ _FOUND = T.StructType([
 
 
 class Layer(NamedTuple):
-    """A decoded text; ``starts`` and ``ends`` give each character's span in the original (None: the same place)."""
+    """A text with its escapes decoded; ``starts`` and ``ends`` give each character's span in the original (None: the same place)."""
 
     text: str
     starts: np.ndarray | None = None
@@ -102,54 +106,99 @@ def _unescaped(layer: Layer, escapes: re.Pattern) -> Layer | None:
 
 
 def _unpacked(data: bytes) -> bytes:
-    """``data`` decompressed if it is gzip, zlib or Zstandard, else as it is."""
-    try:
+    """What gzip, zlib or Zstandard data holds, as far as it can be read; nothing if ``data`` is none of these."""
+    parts = []
+    while data:
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompress(data, 47)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().decompressobj().decompress(data)
-    except (zlib.error, zstandard.ZstdError):
-        pass
-    return data
-
-
-def _unwrapped(layer: Layer):
-    """The layers found directly inside a layer."""
-    for sign, escapes in zip(("%", "\\"), _ESCAPES):
-        if sign in layer.text and (decoded := _unescaped(layer, escapes)):
-            yield decoded
-    for run in _LONG_RUN.finditer(layer.text):
-        for m in _BASE64.finditer(layer.text, *run.span()):
-            body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-            if len(body) % 4 == 1:
-                continue
-            try:
-                text = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4))).decode("utf-8")
-            except ValueError:
+            stream = zlib.decompressobj(47)
+        elif data[:4] == b"\x28\xb5\x2f\xfd":
+            stream = zstandard.ZstdDecompressor().decompressobj()
+        else:
+            break
+        try:
+            parts.append(stream.decompress(data))
+        except (zlib.error, zstandard.ZstdError):
+            break
+        data = stream.unused_data
+    return b"".join(parts)
+
+
+def _unescaped_layers(layer: Layer) -> list[Layer]:
+    return [decoded for sign, escapes in zip(("%", "\\"), _ESCAPES)
+            if sign in layer.text and (decoded := _unescaped(layer, escapes))]
+
+
+def _decoded(run: str) -> bytes:
+    """The bytes of a base64 run; a last character that is too little for a byte is left out."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[:-1] if len(body) % 4 == 1 else body
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _encoded(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and bytes of the base64 runs in ``text``.
+
+    Lines of equal length, the last one maybe shorter, can be one wrapped run or
+    a run each, so they are given both ways.
+    """
+    wrapped_to = 0
+    for long_run in _LONG_RUN.finditer(text):
+        for m in _BASE64.finditer(text, *long_run.span()):
+            yield *m.span(), _decoded(m[0])
+            if m.start() < wrapped_to:
                 continue
-            if text and all(c.isprintable() or c.isspace() for c in text):
-                start, end = layer.span(*m.span())
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            lines, end = [m[0]], m.end()
+            while len(lines[-1]) == len(m[0]) and lines[-1][-1] != "=" and (more := _NEXT_LINE.match(text, end)):
+                if len(more[1]) > len(m[0]):
+                    break
+                lines.append(more[1])
+                end = more.end()
+                if len(more[1]) == len(m[0]):
+                    wrapped_to = end
+            if len(lines) > 1:
+                yield m.start(), end, _decoded("".join(lines))
+
+
+def _kinds_inside(data: bytes) -> set[int]:
+    """Numbers of the kinds of secrets in ``data``, however often it is encoded or compressed."""
+    kinds: set[int] = set()
+    seen: set[bytes | str] = set()
+    waiting: list[bytes | str] = [data]
+    while waiting:
+        part = waiting.pop()
+        if part in seen:
+            continue
+        seen.add(part)
+        if isinstance(part, bytes):
+            waiting += [part.decode("utf-8", "replace"), _unpacked(part)]
+        else:
+            kinds.update(kind for _, kind, _ in scan(part))
+            waiting += [layer.text for layer in _unescaped_layers(Layer(part))]
+            waiting += [inner for _, _, inner in _encoded(part)]
+    return kinds
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The open secrets of a text, and all secrets, each as ``(start, number of the kind, end)`` in order."""
     base = scan(text)
     found = set(base)
-    scans = {text: base}
-    seen, waiting = {(text, 0, len(text))}, list(_unwrapped(Layer(text)))
+    inside: dict[bytes, set[int]] = {}
+    seen, waiting = set(), [Layer(text)]
     while waiting:
         layer = waiting.pop()
-        place = (layer.text, *layer.span(0, len(layer.text)))
-        if place in seen:
+        if layer.text in seen:  # each of these layers is the whole text
             continue
-        seen.add(place)
-        if layer.text not in scans:
-            scans[layer.text] = scan(layer.text)
-        for start, kind, end in scans[layer.text]:
+        seen.add(layer.text)
+        for start, kind, end in base if layer.starts is None else scan(layer.text):
             start, end = layer.span(start, end)
             found.add((start, kind, end))
-        waiting += _unwrapped(layer)
+        for start, end, data in _encoded(layer.text):
+            if data not in inside:
+                inside[data] = _kinds_inside(data)
+            if inside[data]:
+                start, end = layer.span(start, end)
+                found.update((start, kind, end) for kind in inside[data])
+        waiting += _unescaped_layers(layer)
     return base, sorted(found)
 
 
