@@ -28,7 +28,7 @@ from flowstats.llm.common import free_name, made_once, stored
 UNKNOWN = "und"
 #: Letters in a group: the one predicted and those before it.
 ORDER = 5
-#: Labelled texts that a model is fitted on at most, for each language and on average, chosen by a hash.
+#: Different labelled texts that a model is fitted on at most, for each language and on average, chosen by a hash.
 TRAINING_TEXTS = 4_000
 #: Letter groups kept at most, the most frequent ones; this bounds what is broadcast.
 MOST_GROUPS = 600_000
@@ -199,17 +199,20 @@ class LanguageIdentifier:
 def fit_models(labelled: DataFrame, language: str = "lang", text: str = "text") -> Models:
     """Fit one model for each language in ``labelled``; rows without text or language are left out.
 
-    A language with more than ``TRAINING_TEXTS`` texts is fitted on a sample
-    that a hash of the text chooses, so equal inputs give equal models.  The
+    Copies of a text count once.  A language with more than ``TRAINING_TEXTS``
+    different texts is fitted on a sample that a hash of the text chooses, so
+    equal inputs give equal models; any other is fitted on all its texts.  The
     rejection limit and the sharpness of scores are calibrated on the same
     sample.  Raises ``ValueError`` if nothing is labelled.
     """
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
-    sizes = {r[0]: r[1] for r in rows.groupBy("language").count().collect()}  # one number for each language
+    different = rows.select("language", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r[0]: r[1] for r in different.groupBy("language").count().collect()}  # one number for each language
     if not sizes:
         raise ValueError("no text has a language to learn from")
     rate = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAINING_TEXTS / n)]), F.col("language"))
-    sample = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30)), "language-sample")
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30))
+    sample = stored(chosen.distinct(), "language-sample")
     groups = stored(
         sample.mapInArrow(_count_groups, "language string, letters string, times bigint")
         .groupBy("language", "letters").agg(F.sum("times").alias("times")), "letter-groups")
