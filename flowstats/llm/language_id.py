@@ -30,8 +30,6 @@ UNKNOWN = "und"
 ORDER = 5
 #: Different labelled texts that a model is fitted on at most, for each language and on average, chosen by a hash.
 TRAINING_TEXTS = 4_000
-#: Letter groups kept at most, the most frequent ones; this bounds what is broadcast.
-MOST_GROUPS = 600_000
 _DISCOUNT = 0.75
 _REMEMBERED = 250_000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -213,15 +211,10 @@ def fit_models(labelled: DataFrame, language: str = "lang", text: str = "text")
     rate = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAINING_TEXTS / n)]), F.col("language"))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30))
     sample = stored(chosen.distinct(), "language-sample")
-    groups = stored(
+    groups = (
         sample.mapInArrow(_count_groups, "language string, letters string, times bigint")
-        .groupBy("language", "letters").agg(F.sum("times").alias("times")), "letter-groups")
-    n_groups = groups.count()
-    least = 0
-    if n_groups > MOST_GROUPS:
-        least = groups.agg(F.percentile_approx("times", 1 - MOST_GROUPS / n_groups, F.lit(10_000))).first()[0]
-    kept = groups.where(F.col("times") > least).toArrow()
-    models = _fitted(list(zip(*(kept[c].to_pylist() for c in ("language", "letters", "times")))))
+        .groupBy("language", "letters").agg(F.sum("times").alias("times"))).toArrow()
+    models = _fitted(list(zip(*(groups[c].to_pylist() for c in ("language", "letters", "times")))))
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
