@@ -2,7 +2,8 @@
 
 A text is a multiset of pieces: its paragraphs, cut at sentence ends and after
 ``PIECE`` characters.  Each piece is hashed to a wide vector of +1 and -1, and
-the fingerprint is the sum of these vectors modulo 2**16 in every component.
+the fingerprint is the sum of these vectors modulo 2**32 in every component, more
+than the pieces of any text, so that no component changes its sign.
 Pieces can be inserted or deleted by adding or subtracting their vectors, and
 equal multisets have equal fingerprints.  As the vectors of different pieces are
 nearly orthogonal, the product of two fingerprints also tells how much the texts
@@ -36,14 +37,14 @@ def pieces_of(text: str) -> list[str]:
 
 
 def vector_sum(pieces: list[str]) -> np.ndarray:
-    """The sum of the pieces' vectors modulo 2**16."""
+    """The sum of the pieces' vectors modulo 2**32."""
     total = np.zeros(WIDTH, np.int64)
     for at in range(0, len(pieces), 4096):
         part = pieces[at:at + 4096]
         digests = b"".join([hashlib.blake2b(p.encode("utf-8"), digest_size=WIDTH // 8).digest() for p in part])
         ones = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(len(part), -1), axis=1).sum(axis=0, dtype=np.int64)
         total += 2 * ones - len(part)
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def fingerprint(text: str) -> np.ndarray:
@@ -59,13 +60,13 @@ def likeness(one: np.ndarray, two: np.ndarray) -> float:
     """The share of pieces that two texts have in common, estimated from their fingerprints; 1 if these are equal."""
     if (one == two).all():
         return 1.0
-    a, b = (x.view(np.int16).astype(np.float64) for x in (one, two))
+    a, b = (x.view(np.int32).astype(np.float64) for x in (one, two))
     return float(np.clip(2 * (a @ b) / (a @ a + b @ b), 0.0, 1.0))
 
 
 def shown(mark: np.ndarray) -> str:
-    """A fingerprint as lowercase hex, four digits for each component."""
-    return mark.astype(">u2").tobytes().hex()
+    """A fingerprint as lowercase hex, eight digits for each component."""
+    return mark.astype(">u4").tobytes().hex()
 
 
 def _with_tail_of(text: str, following: str) -> str:

@@ -155,6 +155,14 @@ def test_fingerprints_can_be_updated_in_any_order():
     assert fingerprints.likeness(whole, whole) == 1.0
 
 
+def test_likeness_of_texts_that_repeat_one_line():
+    text, other = "the same short line again\n" * 40_000, "".join(f"line {i} of another text\n" for i in range(20_000))
+    n = len(text) // 3
+    edited = text[:-n] + other[:n]
+    found = fingerprints.likeness(fingerprints.fingerprint(text), fingerprints.fingerprint(edited))
+    assert abs(found - 0.92) < 0.02
+
+
 def test_fingerprints_of_documents_and_their_edits(docs, no_docs, monkeypatch):
     monkeypatch.setattr(fingerprints, "STRETCH_ROWS", 6)
     ordered = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
