@@ -5,7 +5,7 @@ from __future__ import annotations
 from heapq import heapify, heappop, heappush
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowstats.sources.sinks import new_state_path
@@ -62,6 +62,27 @@ def stored_in_buckets(df: DataFrame, key: str, purpose: str) -> DataFrame:
     return rows
 
 
+def numbered(rows: DataFrame, within: list[str], order: list[str | Column], purpose: str) -> DataFrame:
+    """Add ``position``, a row's place from 0 among those with equal ``within`` columns, and ``group_rows``, their number.
+
+    Rows are sorted over all tasks, so a group of any size is spread over as many
+    as it needs; a small table of how many rows each task got does the rest.
+    Columns in ``within`` must not be null.  ``rows`` is read twice, so it should
+    be a stored table.
+    """
+    ordered = stored(
+        rows.orderBy(*within, *order).withColumn("_at", F.monotonically_increasing_id())
+        .withColumn("_task", F.shiftright("_at", 33)), purpose)
+    keys = [*within, "_task"]
+    parts = ordered.groupBy(*keys).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    tasks = Window.partitionBy(*within)
+    earlier = F.coalesce(
+        F.sum("_rows").over(tasks.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = parts.select(*keys, (earlier - F.col("_first")).alias("_start"), F.sum("_rows").over(tasks).alias("group_rows"))
+    return ordered.join(starts, keys).select(
+        *rows.columns, (F.col("_at") + F.col("_start")).alias("position"), "group_rows")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

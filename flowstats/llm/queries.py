@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.llm import (
-    embedding_copies, fingerprints, language_id, mixing, piece_encoding, repeated_substrings, secrets, simhash,
-    token_counts, url_filter,
+    embedding_copies, fingerprints, language_id, mixing, piece_encoding, repeated_substrings, secrets, sharding,
+    simhash, token_counts, url_filter,
 )
 from flowstats.llm.common import whole_text
 from flowstats.sources.tables import read_table
 
 #: Texts with more tokens than this don't fit the training window.
 TOKEN_LIMIT = 512
+#: Shards of the documents, and what each takes besides its text, in bytes.
+SHARDS = 40
+ROW_BYTES = 16
 
 
 def tokenizer_file(name: str) -> str:
@@ -109,3 +112,11 @@ def near_copies_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, and their likeness."""
     return fingerprints.compare_with_next(documents(spark, tables_dir))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of each document; all shards hold the same mixture of sources and as many rows, give or take one."""
+    docs = documents(spark, tables_dir).select(
+        "doc_id", "source", (F.octet_length(whole_text()) + ROW_BYTES).cast("bigint").alias("size"), F.crc32(whole_text()).alias("text_crc32"))
+    return sharding.with_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
