@@ -184,19 +184,23 @@ def mirror_flows(edges: DataFrame) -> DataFrame:
     return edges.select(*carried, F.inline(F.array(sent, recv)))
 
 
-def delivered_once(log: DataFrame) -> DataFrame:
-    """The lines of a log without files that repeat another file's content.
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """``(log_file, file_landed_at)`` of the files that don't repeat an earlier file's content.
 
     Files that hold the same set of ``(byte_offset, line)`` are one delivery,
     whatever their names; the one that landed first stays, the smaller name
-    among equals.  Each file is reduced to its number of distinct lines and two
-    order-free sums of their hashes before files are compared.
+    among equals.  A line stands once in its file, so each file is reduced to its
+    number of lines and two order-free sums of their hashes before anything is
+    shuffled.
     """
-    lines = log.select(
-        "log_file", "landed_at", F.xxhash64("byte_offset", "line").alias("_one"), F.hash("line", "byte_offset").alias("_two"))
-    distinct = lines.groupBy("log_file", "_one", "_two").agg(F.min("landed_at").alias("landed_at"))
-    files = distinct.groupBy("log_file").agg(
-        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_lines"),
-        F.bit_xor("_one").alias("_print"), F.sum(F.col("_two").cast("bigint")).alias("_sum"))
-    first = F.min_by("log_file", F.struct("landed_at", "log_file")).alias("log_file")
-    return log.join(files.groupBy("_lines", "_print", "_sum").agg(first), "log_file", "left_semi")
+    files = log.groupBy("log_file").agg(
+        F.min("landed_at").alias("file_landed_at"), F.count(F.lit(1)).alias("_lines"),
+        F.bit_xor(F.xxhash64("byte_offset", "line")).alias("_print"),
+        F.sum(F.hash("line", "byte_offset").cast("bigint")).alias("_sum"))
+    first = F.min(F.struct("file_landed_at", "log_file")).alias("_first")
+    return files.groupBy("_lines", "_print", "_sum").agg(first).select("_first.log_file", "_first.file_landed_at")
+
+
+def delivered_once(log: DataFrame) -> DataFrame:
+    """The lines of a log without files that repeat another file's content (see :func:`first_deliveries`)."""
+    return log.join(first_deliveries(log).select("log_file"), "log_file", "left_semi")

@@ -96,3 +96,28 @@ def usable_record_edges(records: DataFrame) -> DataFrame:
         F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("bytes").isNotNull()
     )
     return usable.select("flow_id", "src", "dst", "bytes").dropDuplicates(["flow_id"]).drop("flow_id")
+
+
+def service_inventory(records: DataFrame) -> DataFrame:
+    """The services that hosts offer, with their clients, flows, bytes each way and when they were seen.
+
+    The end with the lower port number is the server, the destination if both are
+    equal.  Each ``flow_id`` counts once; records without addresses, ports or
+    bytes are left out.  Flows are added up for each client first, so that the
+    clients of a busy server are counted by many tasks.
+    """
+    needed = ["src", "dst", "bytes", "src_port", "dst_port"]
+    once = records.dropna(subset=needed).select("flow_id", "proto", *needed, "received_at").dropDuplicates(["flow_id"])
+    sends = F.col("src_port") < F.col("dst_port")
+    ends = once.select(
+        F.when(sends, F.col("src")).otherwise(F.col("dst")).alias("server"),
+        F.when(sends, F.col("dst")).otherwise(F.col("src")).alias("client"),
+        "proto", F.least("src_port", "dst_port").alias("port"), "received_at",
+        F.when(sends, F.col("bytes")).otherwise(0).alias("sent"), F.when(sends, 0).otherwise(F.col("bytes")).alias("recv"))
+    service = ["server", "proto", "port"]
+    by_client = ends.groupBy(*service, "client").agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("sent").alias("sent"), F.sum("recv").alias("recv"),
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return by_client.groupBy(*service).agg(
+        F.count(F.lit(1)).alias("clients"), F.sum("flows").alias("flows"), F.sum("sent").alias("sent_bytes"),
+        F.sum("recv").alias("recv_bytes"), F.min("first").alias("first_received"), F.max("last").alias("last_received"))
