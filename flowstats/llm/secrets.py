@@ -1,20 +1,25 @@
 """Secrets in texts, also inside encoded and compressed parts.
 
 Each text is scanned as it stands.  Then a worklist unwraps it: percent-escapes
-and Unicode escapes are decoded over the whole text, and each character of such
-a layer knows which characters of the original text it came from.  Runs of
-base64, also wrapped over lines, are decoded to bytes.  Whatever these hold is
-unwrapped in turn, decompressed and decoded until nothing new comes up, and its
-secrets are given the span of the run.  A layer that was seen before in the same
-place is skipped, so cycles end.
+and Unicode escapes are decoded over the whole text, one step and all the way
+down, and each character of such a layer knows which characters of the original
+text it came from.  Runs of base64, also wrapped over lines, are decoded to bytes.
+Whatever these hold is unwrapped in turn, decompressed and decoded until nothing
+new comes up, and its secrets are given the span of the run.
+
+Decoding makes texts shorter, but decompressing can make them thousands of times
+longer.  What is packed is therefore read in overlapping blocks, one at a time,
+and packed data that was seen before is skipped, so that cycles end.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +44,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The rest of a base64 run on the next line, which it fills or ends with padding.
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]++(?:={1,2}|(?=[ \t]*(?:[\r\n]|\Z))))")
+#: Bytes of unpacked data that are read at once, and that the next block repeats.
+BLOCK = 1 << 22
+OVERLAP = 1 << 19
 _ESCAPES = (re.compile(r"(?:%[0-9A-Fa-f]{2})+"), re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+"))
 
 _FOUND = T.StructType([
@@ -105,27 +113,126 @@ def _unescaped(layer: Layer, escapes: re.Pattern) -> Layer | None:
     return Layer("".join(parts), starts, ends)
 
 
-def _unpacked(data: bytes) -> bytes:
-    """What gzip, zlib or Zstandard data holds, as far as it can be read; nothing if ``data`` is none of these."""
-    parts = []
-    while data:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            stream = zlib.decompressobj(47)
-        elif data[:4] == b"\x28\xb5\x2f\xfd":
-            stream = zstandard.ZstdDecompressor().decompressobj()
-        else:
-            break
-        try:
-            parts.append(stream.decompress(data))
-        except (zlib.error, zstandard.ZstdError):
-            break
-        data = stream.unused_data
-    return b"".join(parts)
+_HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+
 
+def _escape_at_end(letters: list[str]) -> int:
+    """Length of the escape that ``letters``, which end in a hexadecimal digit, end in; 0 if there is none."""
+    if letters[-3:-2] == ["%"] and letters[-2] in _HEX_DIGITS:
+        return 3
+    if letters[-4:-2] == ["\\", "x"] and letters[-2] in _HEX_DIGITS:
+        return 4
+    return 6 if letters[-6:-4] == ["\\", "u"] and _HEX_DIGITS.issuperset(letters[-4:]) else 0
 
-def _unescaped_layers(layer: Layer) -> list[Layer]:
-    return [decoded for sign, escapes in zip(("%", "\\"), _ESCAPES)
-            if sign in layer.text and (decoded := _unescaped(layer, escapes))]
+
+def _all_unescaped(text: str) -> Layer:
+    """The text with its escapes decoded, and those that decoding completes, in one pass.
+
+    Every step makes the text shorter, so deep nesting takes no longer than a long text.
+    """
+    letters, starts, ends = [], [], []
+    for i, letter in enumerate(text):
+        letters.append(letter)
+        starts.append(i)
+        ends.append(i + 1)
+        while letters[-1] in _HEX_DIGITS and (size := _escape_at_end(letters)):
+            code = int("".join(letters[2 - (size == 3) - size:]), 16)
+            del letters[-size:], starts[1 - size:], ends[-size:-1]
+            letters.append(chr(code + 0xDC00 if size == 3 and code > 127 else code))
+    # Escaped bytes beyond ASCII stand as lone surrogates until here; neighbours can be one character.
+    layer = Layer("".join(letters), np.array(starts, np.int64), np.array(ends, np.int64))
+    parts, first, last, at = [], [], [], 0
+    for run in re.finditer("[\ud800-\udfff]+", layer.text):
+        if "\udc80" <= min(run[0]) and max(run[0]) <= "\udcff":
+            shown = run[0].encode("ascii", "surrogateescape").decode("utf-8", "replace")
+        else:
+            shown = run[0].encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+        parts += [layer.text[at:run.start()], shown]
+        cuts = np.concatenate([np.arange(at, run.start()), np.linspace(run.start(), run.end(), len(shown) + 1).astype(np.int64)])
+        first.append(cuts[:-1])
+        last.append(cuts[1:] - 1)
+        at = run.end()
+    if parts:
+        rest = np.arange(at, len(layer.text))
+        layer = Layer("".join([*parts, layer.text[at:]]), layer.starts[np.concatenate([*first, rest])], layer.ends[np.concatenate([*last, rest])])
+    return layer
+
+
+def layers_of(text: str) -> list[Layer]:
+    """The text as it is, with each kind of escape decoded once, and with all of them decoded to the end."""
+    layers = [Layer(text)]
+    for sign, escapes in zip(("%", "\\"), _ESCAPES):
+        if sign in text and (decoded := _unescaped(layers[0], escapes)):
+            layers.append(decoded)
+    if len(layers) > 1:
+        last = layers[-1].text
+        if len(layers) > 2 or any(escapes.search(last) for escapes in _ESCAPES):
+            layers.append(_all_unescaped(text))
+    return layers
+
+
+def _is_packed(data: bytes) -> bool:
+    zlib_header = data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0
+    return zlib_header or data[:2] == b"\x1f\x8b" or data[:4] == b"\x28\xb5\x2f\xfd"
+
+
+def _unpacked(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """What gzip, zlib or Zstandard data holds, as far as it can be read, in blocks."""
+    data = next(blocks, b"")
+    while _is_packed(data):
+        if data[:1] == b"\x28":
+            stream, step = zstandard.ZstdDecompressor().decompressobj(), 256  # its output can't be limited, only its input
+        else:
+            stream, step = zlib.decompressobj(47), BLOCK
+        while not stream.eof:
+            if not data and not (data := next(blocks, b"")):
+                return
+            try:
+                if step == BLOCK:
+                    found, data = stream.decompress(data, BLOCK), b""
+                    data = stream.unconsumed_tail
+                else:
+                    found, data = stream.decompress(data[:step]), data[step:]
+            except (zlib.error, zstandard.ZstdError):
+                return
+            if found:
+                yield found
+        data = stream.unused_data + data or next(blocks, b"")
+
+
+def _read(blocks: Iterator[bytes], seen: set[bytes]) -> Iterator[str]:
+    """The text of some data, unpacked as often as it is packed, in blocks that overlap."""
+    first = next(blocks, b"")
+    while _is_packed(first):
+        mark = hashlib.blake2b(first, digest_size=16).digest()
+        if mark in seen:
+            return
+        seen.add(mark)
+        taken: list[bytes] | None = []
+
+        def tried(rest: Iterator[bytes] = blocks) -> Iterator[bytes]:
+            for block in rest:
+                if taken is not None:
+                    taken.append(block)
+                yield block
+
+        inner = _unpacked(chain([first], tried()))
+        head = next(inner, b"")
+        if not head:  # it only looked packed
+            blocks = chain(taken, blocks)
+            break
+        taken = None
+        more = next(inner, b"")
+        first, blocks = head, chain([more], inner) if more else iter(())
+    kept = b""
+    for block in chain([first], blocks):
+        data = kept + block
+        yield data.decode("utf-8", "replace")
+        # The next block starts with a word, or in a very long one at a whole group of base64.
+        at = max(len(data) - OVERLAP, 0)
+        word = re.compile(rb"\s").search(data, at)
+        begins = max(data.rfind(b" ", 0, at), data.rfind(b"\n", 0, at)) + 1
+        kept = data[word.end():] if word else data[at - (at - begins) % 4:]
 
 
 def _decoded(run: str) -> bytes:
@@ -162,19 +269,22 @@ def _encoded(text: str) -> Iterator[tuple[int, int, bytes]]:
 def _kinds_inside(data: bytes) -> set[int]:
     """Numbers of the kinds of secrets in ``data``, however often it is encoded or compressed."""
     kinds: set[int] = set()
-    seen: set[bytes | str] = set()
-    waiting: list[bytes | str] = [data]
-    while waiting:
-        part = waiting.pop()
-        if part in seen:
+    seen: set[bytes] = set()
+    reading = [_read(iter([data]), seen)]
+    while reading and len(kinds) < len(KINDS):
+        text = next(reading[-1], None)
+        if text is None:
+            reading.pop()
             continue
-        seen.add(part)
-        if isinstance(part, bytes):
-            waiting += [part.decode("utf-8", "replace"), _unpacked(part)]
-        else:
-            kinds.update(kind for _, kind, _ in scan(part))
-            waiting += [layer.text for layer in _unescaped_layers(Layer(part))]
-            waiting += [inner for _, _, inner in _encoded(part)]
+        if len(text) > OVERLAP:  # long unpacked texts often repeat themselves
+            mark = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest()
+            if mark in seen:
+                continue
+            seen.add(mark)
+        layers = [layer.text for layer in layers_of(text)]
+        kinds.update(kind for layer in layers for _, kind, _ in scan(layer))
+        runs = {inner for layer in layers for _, _, inner in _encoded(layer)}
+        reading += [_read(iter([inner]), seen) for inner in runs]
     return kinds
 
 
@@ -183,12 +293,7 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     base = scan(text)
     found = set(base)
     inside: dict[bytes, set[int]] = {}
-    seen, waiting = set(), [Layer(text)]
-    while waiting:
-        layer = waiting.pop()
-        if layer.text in seen:  # each of these layers is the whole text
-            continue
-        seen.add(layer.text)
+    for layer in layers_of(text):
         for start, kind, end in base if layer.starts is None else scan(layer.text):
             start, end = layer.span(start, end)
             found.add((start, kind, end))
@@ -198,7 +303,6 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
             if inside[data]:
                 start, end = layer.span(start, end)
                 found.update((start, kind, end) for kind in inside[data])
-        waiting += _unescaped_layers(layer)
     return base, sorted(found)
 
 
