@@ -9,8 +9,11 @@ own, so the plane between the two centres must be within that angle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,21 +51,28 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _cells_of(centres: np.ndarray, threshold: float):
-    """The cells that each vector lies in (first) or visits."""
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 256 else None
+def _cells_of(centres: dict[int, np.ndarray], threshold: float):
+    """The cells that each vector lies in (first) or visits, among the ``centres`` for its length."""
+    apart = {n: np.linalg.norm(c[:, None] - c[None], axis=2) for n, c in centres.items() if len(c) <= 256}
     reach = np.sqrt(1 - threshold ** 2) + 1e-9
 
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        found = []
+    def place(vectors: pa.Array, own_centres: np.ndarray, distances: np.ndarray | None) -> Iterator[list[int]]:
         for at in range(0, len(vectors), _TILE):
-            cosines = _unit(vectors[at:at + _TILE]) @ centres.T
+            cosines = _unit(vectors[at:at + _TILE]) @ own_centres.T
             homes = np.argmax(cosines, axis=1)
             for home, own in zip(homes, cosines):
-                between = np.linalg.norm(centres - centres[home], axis=1) if apart is None else apart[home]
+                between = np.linalg.norm(own_centres - own_centres[home], axis=1) if distances is None else distances[home]
                 visited = np.flatnonzero(own - own[home] >= -reach * between)
-                found.append([int(home), *visited[visited > home].tolist()])
+                yield [int(home), *visited[visited > home].tolist()]
+
+    @F.arrow_udf("array<int>")
+    def cells(vectors: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(vectors).to_numpy()
+        found: list = [[0]] * len(vectors)  # vectors of a length without centres share one cell
+        for length in np.intersect1d(lengths, list(centres)).tolist():
+            rows = np.flatnonzero(lengths == length)
+            for row, visits in zip(rows, place(vectors.take(pa.array(rows)), centres[length], apart.get(length))):
+                found[row] = visits
         return pa.array(found, pa.list_(pa.int32()))
 
     return cells
@@ -105,14 +115,13 @@ def near_copies(rows: DataFrame, threshold: float = 0.93, identity: str = "vec_i
     """Identity, ``n_links``, ``component_id`` and ``kept`` of every row.
 
     Two rows are linked if their labels are equal and the cosine of their
-    vectors, in double precision, is at least ``threshold``.  Rows whose label
-    or vector is null, or whose vector is empty, zero, of another length than
-    most, or holds null or non-finite components, link with nothing and are
-    kept.  Equal vectors of a label are compared once and counted each.
+    vectors, in double precision, is at least ``threshold``; vectors of different
+    lengths have no cosine.  Rows whose label or vector is null, or whose vector
+    is empty, zero, or holds null or non-finite components, link with nothing and
+    are kept.  Equal vectors of a label are compared once and counted each.
     """
-    width = rows.groupBy(F.size(vector).alias("n")).count().where("n > 0").agg(F.max_by("n", "count")).first()[0]
     usable = (
-        F.col(label).isNotNull() & F.coalesce(F.size(vector) == F.lit(width), F.lit(False))
+        F.col(label).isNotNull() & F.coalesce(F.size(vector) > 0, F.lit(False))
         & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(vector, lambda x: x != 0)
     )
@@ -132,15 +141,19 @@ def near_copies(rows: DataFrame, threshold: float = 0.93, identity: str = "vec_i
         return alone
     sample = distinct if n <= SAMPLE else distinct.where(
         F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < (1 << 30) * SAMPLE / n)
-    fitted_on = _unit(sample.select("vector").toArrow()["vector"].combine_chunks())
-    centres = spherical_centres(fitted_on, min(MOST_CELLS, max(1, n // CELL_VECTORS), len(fitted_on)))
+    fitted_on = sample.select("vector").toArrow()["vector"].combine_chunks()
+    lengths, centres = pc.list_value_length(fitted_on), {}
+    for length in pc.unique(lengths).to_pylist():
+        own = _unit(fitted_on.filter(pc.equal(lengths, length)))
+        cells = n * len(own) // len(fitted_on) // CELL_VECTORS
+        centres[length] = spherical_centres(own, min(MOST_CELLS, max(1, cells), len(own)))
     placed = stored(
-        distinct.select("node", "label", "copies", "vector",
+        distinct.select("node", "label", F.size("vector").alias("length"), "copies", "vector",
                         F.posexplode(_cells_of(centres, threshold)("vector")).alias("visit", "cell"))
         .withColumn("visits", F.col("visit") > 0).drop("visit"), "embedding-cells")
-    groups = ["label", "cell", "left_slice", "right_slice"]
+    groups = ["label", "length", "cell", "left_slice", "right_slice"]
     found = stored(
-        pair_slices(placed, ["label", "cell"], "node", GROUP_ROWS).groupBy(*groups)
+        pair_slices(placed, ["label", "length", "cell"], "node", GROUP_ROWS).groupBy(*groups)
         .applyInArrow(_compare(threshold), "a bigint, b bigint, links bigint"), "embedding-links")
     linked = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
     reached = connected_components(found.where("b is not null"))

@@ -126,15 +126,18 @@ def test_embedding_links(spark, monkeypatch):
     rows = [(i, v, i % 2) for i, v in enumerate(vectors)]
     rows += [rows[3], (200, vectors[3], 1), (201, None, 1), (202, [0.0] * 16, 1), (203, [float("nan")] * 16, 1),
              (204, [None] + [1.0] * 15, 1), (205, vectors[3], None), (206, [], 0), (None, vectors[3], 1)]
+    # Vectors of other lengths, also one of its own, are compared among themselves.
+    rows += [(300 + i, (v[:4] if i % 2 else v[:9]), 1) for i, v in enumerate(vectors[:20])] + [(400, [1.0], 1), (401, vectors[1][:4], 1)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
     rows = table.collect()
     usable = [i for i, r in enumerate(rows) if r.label is not None and r.embedding and any(r.embedding)
               and all(x is not None and math.isfinite(x) for x in r.embedding)]
     units = np.zeros((len(rows), 16))
     for i in usable:
-        units[i] = rows[i].embedding
+        units[i, :len(rows[i].embedding)] = rows[i].embedding
         units[i] /= np.linalg.norm(units[i])
-    near = (units @ units.T >= 0.93) & (np.array([[a.label == b.label for a in rows] for b in rows]))
+    alike = [[a.label == b.label and len(a.embedding or []) == len(b.embedding or []) for a in rows] for b in rows]
+    near = (units @ units.T >= 0.93) & np.array(alike)
     np.fill_diagonal(near, False)
     assert 50 < near.sum() < 2000
     names = smallest_ids([r.vec_id for r in rows], components(len(rows), zip(*np.nonzero(near))))
