@@ -37,7 +37,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    """The runs of letters in a text, in lower case; numerals such as ``½`` are no letters."""
+    words = _WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for word in words for c in [*word, " "]).split()
 
 
 class Models(NamedTuple):
@@ -52,6 +56,9 @@ class Models(NamedTuple):
     sharpness: float
 
 
+NO_MODELS = Models([], [], [], [], np.empty(0), np.empty(0), 1.0)
+
+
 def group_hashes(letters: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the ``size`` letters that end at each place from ``size - 1`` on."""
     n = len(letters) - size + 1
@@ -201,19 +208,21 @@ def fit_models(labelled: DataFrame, language: str = "lang", text: str = "text")
     different texts is fitted on a sample that a hash of the text chooses, so
     equal inputs give equal models; any other is fitted on all its texts.  The
     rejection limit and the sharpness of scores are calibrated on the same
-    sample.  Raises ``ValueError`` if nothing is labelled.
+    sample.  If no labelled text has a letter, there are no models.
     """
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
     different = rows.select("language", F.xxhash64("text").alias("hash")).distinct()
     sizes = {r[0]: r[1] for r in different.groupBy("language").count().collect()}  # one number for each language
     if not sizes:
-        raise ValueError("no text has a language to learn from")
+        return NO_MODELS
     rate = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAINING_TEXTS / n)]), F.col("language"))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30))
     sample = stored(chosen.distinct(), "language-sample")
     groups = (
         sample.mapInArrow(_count_groups, "language string, letters string, times bigint")
         .groupBy("language", "letters").agg(F.sum("times").alias("times"))).toArrow()
+    if not groups.num_rows:
+        return NO_MODELS
     models = _fitted(list(zip(*(groups[c].to_pylist() for c in ("language", "letters", "times")))))
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
@@ -242,8 +251,12 @@ def fit_models(labelled: DataFrame, language: str = "lang", text: str = "text")
 def with_language(docs: DataFrame, models: Models, text: str = "text", found: str = "language") -> DataFrame:
     """Add the struct ``found`` with ``lang``, ``score`` and ``accepted`` of each whole text.
 
-    A null text, or one without letters, is ``und`` with score 0, not accepted.
+    A null text, or one without letters, is ``und`` with score 0, not accepted; so
+    is every text if there are no models.
     """
+    if not models.languages:
+        unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+        return docs.withColumn(found, unknown)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.arrow_udf("struct<lang string, score double, accepted boolean>")
