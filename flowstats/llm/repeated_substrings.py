@@ -1,7 +1,8 @@
 """Exact substring deduplication: remove every long string that occurs more than once.
 
-Strings of ``length`` bytes are found by sorting suffixes in blocks, after the
-difference-cover construction of suffix arrays:
+Suffixes are compared by hashes of their first ``length`` bytes, which are sorted
+in blocks.  A difference cover picks the suffixes that are compared first, as in
+blockwise construction of suffix arrays, but only tells which of them tie:
 
 1. *Cover sample.* Of each text, only the suffixes at positions whose remainder
    is in a difference cover are taken.  For any two positions of a repeated

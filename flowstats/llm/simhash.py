@@ -190,11 +190,12 @@ def with_near_copies(
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near copies: one row of each component stays, that of its smallest ``doc_id``.
 
-    All columns of ``docs`` are returned.  Rows without ``doc_id`` can't be
-    told apart and stay.
+    All columns of ``docs`` are returned.  Rows that share a ``doc_id`` but not
+    their text are documents of their own.  Rows without ``doc_id`` stay.
     """
-    kept = free_name(docs.columns, "kept_id")
-    found = with_near_copies(docs, shingle_words, max_bits)
-    names = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(kept)).distinct()
-    chosen = docs.join(names, F.col("doc_id") == F.col(kept), "left_semi").dropDuplicates(["doc_id"])
+    own = free_name(docs.columns, "own_id")
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn(own, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    found = with_near_copies(named.select(own, "text"), shingle_words, max_bits, identity=own)
+    names = found.where(F.col(own) == F.col("component_id")).select(own).distinct()
+    chosen = named.join(names, own, "left_semi").dropDuplicates([own]).drop(own)
     return chosen.unionByName(docs.where(F.col("doc_id").isNull()))

@@ -1,19 +1,13 @@
-"""Token counts of whole texts with a compiled finite-state tokenizer.
+"""Token counts of whole texts, with the number of tokens of each word remembered.
 
 A byte-level byte-pair tokenizer cuts a text into words and merges each word on
-its own.  Seen as a transducer, it is in the same state after every word, and
-reading a word emits a fixed number of tokens.  The transducer is compiled as
-it is used: each transition reads one whole word (a compressed path of single
-characters) and is annotated with the number of tokens emitted on it; the
-tokens themselves are never built again.
-
-Long texts are read in chunks.  Where a chunk starts is unknown to the state
-machine, so each chunk is summed up as a map from the state before it to the
-state after it: whatever came before, the machine is between two words at the
-first white space after a word, so the map is the text up to there (whose count
-depends on the state before), the tokens emitted up to the last such place, and
-the text after it (the state left open).  These maps compose associatively, and
-a prefix scan over them gives the running count of the text.
+its own, so a word always gives the same number of tokens.  A word is merged when
+a task first meets it, and only its count is kept.
+
+Long texts are read in chunks.  Whether a chunk starts inside a word is unknown,
+so it is summed up as the text up to the first place where a word surely ends,
+the tokens from there to the last such place, and the text after it.  Such sums
+are composed one after another, which gives the count of the text.
 """
 
 from __future__ import annotations
