@@ -60,6 +60,7 @@ def text_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("lineSep", "\n")
         .load(landing_dir)
         .select(
             F.col("_metadata.file_path").alias("log_file"),
@@ -334,9 +335,13 @@ def _query_conf(spark: SparkSession, settings: dict):
                 spark.conf.set(key, value)
 
 
+# Watermarks start at 1970, so event times are moved by whole days: the earliest accepted one comes after that.
+_SHIFTED_SECONDS = P.SECONDS_PER_DAY - P.MIN_EPOCH_S
+
+
 def _window_day(window: str):
     # Day windows start at UTC midnight; integer arithmetic keeps the session zone out.
-    return P.unix_day(F.unix_seconds(F.col(f"{window}.start"))).alias("day")
+    return P.unix_day(F.unix_seconds(F.col(f"{window}.start")) - _SHIFTED_SECONDS).alias("day")
 
 
 def start_daily_bytes_with_watermark(
@@ -353,7 +358,7 @@ def start_daily_bytes_with_watermark(
     result with ``daily_bytes_with_watermark``.
     """
     flows = parse.parse_timed_flows(lines).select(
-        "src", "bytes", F.timestamp_seconds("epoch_s").alias("event_time")
+        "src", "bytes", F.timestamp_seconds(F.col("epoch_s") + _SHIFTED_SECONDS).alias("event_time")
     )
     per_day = (
         flows.withWatermark("event_time", delay)

@@ -11,6 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from flowstats.functions import parsing as P
 from flowstats.operators import daily as D
 from flowstats.operators import pairs as PR
 from flowstats.operators import parse
@@ -218,3 +219,23 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = spark.read.format("statestore").load(checkpoint)
     assert state.select(F.spark_partition_id()).distinct().count() <= 3
+
+
+def test_text_lines_end_at_newlines_only(spark, scratch):
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    os.makedirs(landing)
+    with open(os.path.join(landing, "flows.csv"), "w", encoding="utf-8", newline="") as text:
+        text.write(_line("a", "b", 3, T0) + "\r\n" + _line("a\rx", "b", 4, T0) + "\n")
+    S.start_daily_bytes_by_source(S.text_log_stream(spark, landing), out, checkpoint).awaitTermination()
+    got = {(r.src, r.total_bytes) for r in S.current_table(spark, out, ["src", "day"]).collect()}
+    assert got == {("a", 3), ("a\rx", 4)}
+
+
+def test_watermark_keeps_early_days_of_the_first_file(spark, scratch):
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    first = [_line("old", "b", 1, -DAY), _line("oldest", "b", 2, P.MIN_EPOCH_S), _line("a", "b", 3, -10 * DAY)]
+    for i, lines in enumerate([first, [_line("late", "b", 4, -5 * DAY), _line("a", "b", 5, 0)]]):
+        _land(spark, landing, i, log_frame(spark, lines, f"f{i}.csv"))
+        S.start_daily_bytes_with_watermark(S.flow_log_stream(spark, landing), out, checkpoint).awaitTermination()
+    got = {(r.src, r.day, r.total_bytes) for r in S.daily_bytes_with_watermark(spark, out, checkpoint).collect()}
+    assert got == {("old", dt.date(1969, 12, 31), 1), ("oldest", dt.date(1900, 1, 1), 2), ("a", dt.date(1969, 12, 22), 3), ("a", dt.date(1970, 1, 1), 5)}
