@@ -2,9 +2,9 @@
 
 Stored daily profiles and pair counters are merged, repaired, validated and
 folded together with the current log or the typed export.  ``run_upsert_*``
-maintain a stored table in place of a full recomputation: each run writes a
-new snapshot in which only the touched keys changed, and records the batch it
-applied so that running it again changes nothing.
+maintain a stored table in place of a full recomputation: its rows are dealt into
+parts by their keys, each run rewrites only the parts that a batch touches, and
+the batch is recorded so that running it again changes nothing.
 """
 
 from __future__ import annotations
@@ -104,31 +104,62 @@ def _applied_batches(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if sinks.path_exists(spark, path) else None
 
 
+#: Rows of a maintained table in a part, when it is made.
+PART_ROWS = 1_000_000
+LEAST_PARTS = 64
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a maintained table as they were in the snapshot at ``path``."""
+    base = path.rsplit("/snapshots/", 1)[0]
+    return _read_parts(spark, base, spark.read.parquet(path).collect())
+
+
+def _read_parts(spark: SparkSession, base: str, listed: list) -> DataFrame:
+    return spark.read.parquet(*[f"{base}/parts/version={row.version}/part={row.part}" for row in listed])
+
+
 def _upsert(
-    spark: SparkSession, target_dir: str, batch_id: str, initial: DataFrame, fold,
+    spark: SparkSession, target_dir: str, batch_id: str, initial: DataFrame, changes: DataFrame, keys: list[str], fold,
 ) -> str:
-    """Apply ``fold(current) -> new`` to the latest snapshot unless ``batch_id`` is recorded.
+    """Apply ``fold(current, changes) -> new`` to the latest snapshot unless ``batch_id`` is recorded.
 
-    Snapshots live under ``<target>/snapshots/<n>`` and the applied batches in
+    A snapshot is a list of the table's parts, under ``<target>/snapshots/<n>``,
+    with the version that each was last written in, under
+    ``<target>/parts/version=<n>``; only parts that share a hash of ``keys`` with
+    ``changes`` are read and written again.  The applied batches are in
     ``<target>/batches``; a new snapshot is written completely before its batch
     is recorded, so a failed run leaves the previous snapshot current.  A run
-    passes over the folder of a snapshot that was never recorded.
+    passes over the folders of a snapshot that was never recorded.
     """
     base = target_dir.rstrip("/")
     batches = _applied_batches(spark, base)
+    if batches is not None and batches.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return latest_snapshot_path(spark, base)
+    sinks.shared_state_dir(spark)
+    changes = changes.checkpoint()
     if batches is None:
-        version = 0
-        current = initial
+        version, current, untouched = 1, initial, []
+        parts = max(LEAST_PARTS, -(-initial.count() // PART_ROWS))
     else:
-        if batches.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return latest_snapshot_path(spark, base)
-        version = int(batches.agg(F.max("version")).first()[0])
-        current = spark.read.parquet(f"{base}/snapshots/{version}")
-    version += 1
-    while sinks.path_exists(spark, f"{base}/snapshots/{version}"):
+        listed = spark.read.parquet(latest_snapshot_path(spark, base)).collect()  # one row for each part
+        version, parts = int(batches.agg(F.max("version")).first()[0]) + 1, listed[0].parts
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    if batches is not None:
+        touched = {row.part for row in changes.select(part.alias("part")).distinct().collect()}
+        untouched = [row for row in listed if row.part not in touched]
+        # Part -1 has no rows, but a schema.
+        current = _read_parts(spark, base, [row for row in listed if row.part in touched or row.part == -1])
+    while any(sinks.path_exists(spark, f"{base}/{kind}{version}") for kind in ("snapshots/", "parts/version=")):
         version += 1
+    new, written = fold(current, changes), f"{base}/parts/version={version}"
+    new.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(written)
+    if batches is None:
+        new.limit(0).write.parquet(f"{written}/part=-1")
     path = f"{base}/snapshots/{version}"
-    fold(current).write.mode("errorifexists").parquet(path)
+    made = [(number, version, parts) for number in _part_numbers(spark, written)]
+    kept = [(row.part, row.version, row.parts) for row in untouched]
+    spark.createDataFrame(kept + made, "part int, version bigint, parts bigint").coalesce(1).write.parquet(path)
     record = spark.createDataFrame(
         [(batch_id, version, dt.datetime.now(dt.timezone.utc))],
         "batch_id string, version bigint, applied_at timestamp",
@@ -137,8 +168,13 @@ def _upsert(
     return path
 
 
+def _part_numbers(spark: SparkSession, written: str) -> list[int]:
+    """The parts that a version wrote, from the names of its folders."""
+    return [int(name.split("=")[1]) for name in sinks.names_in(spark, written) if name.startswith("part=")]
+
+
 def latest_snapshot_path(spark: SparkSession, target_dir: str) -> str:
-    """Folder of the current snapshot of a maintained table."""
+    """Where the current snapshot of a maintained table is listed."""
     base = target_dir.rstrip("/")
     batches = _applied_batches(spark, base)
     if batches is None:
@@ -152,20 +188,20 @@ def run_upsert_daily_profiles(
     """Fold the log of ``tables_dir`` into the profile table at ``target_dir``.
 
     Only sources present in the new batch are rebuilt (their stored entries
-    plus the new daily totals); every other source's row is copied unchanged.
-    The first run seeds the table from the stored batch profiles.
+    plus the new daily totals); others that share a part with them are copied.
+    The first run seeds the table from the stored batch profiles.  Returns the
+    snapshot's path, for :func:`read_snapshot`.
     """
-    new_daily = T.daily(spark, tables_dir)
     initial = D.merge_daily_profiles(D.profile_entries(read_daily_profiles(spark, tables_dir)))
 
-    def fold(current: DataFrame) -> DataFrame:
+    def fold(current: DataFrame, new_daily: DataFrame) -> DataFrame:
         touched = new_daily.select("src").distinct()
         kept = current.join(touched, "src", "left_anti")
         old_entries = D.profile_entries(current.join(touched, "src", "left_semi"))
         rebuilt = D.merge_daily_profiles(old_entries, new_daily)
         return kept.unionByName(rebuilt)
 
-    return _upsert(spark, target_dir, batch_id, initial, fold)
+    return _upsert(spark, target_dir, batch_id, initial, T.daily(spark, tables_dir), ["src"], fold)
 
 
 def run_upsert_pair_counters(
@@ -173,14 +209,10 @@ def run_upsert_pair_counters(
 ) -> str:
     """Fold the log of ``tables_dir`` into the pair counter table at ``target_dir``.
 
-    Touched pairs are updated, new pairs inserted, all others copied; the first
-    run seeds the table from the stored batch counters.
+    Touched pairs are updated and new pairs inserted; the first run seeds the
+    table from the stored batch counters.  Returns the snapshot's path, for
+    :func:`read_snapshot`.
     """
     new = PR.pair_traffic(T.pair_flows(spark, tables_dir))
     initial = PR.merge_pair_traffic(read_pair_counters(spark, tables_dir))
-
-    def fold(current: DataFrame) -> DataFrame:
-        return PR.merge_pair_traffic(current, new)
-
-    return _upsert(spark, target_dir, batch_id, initial, fold)
-
+    return _upsert(spark, target_dir, batch_id, initial, new, ["host", "peer"], PR.merge_pair_traffic)

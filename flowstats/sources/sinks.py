@@ -70,9 +70,19 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, through Hadoop's file system API."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether a path exists on its file system."""
+    located, fs = _located(spark, path)
+    return bool(fs.exists(located))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    located, fs = _located(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(located)]

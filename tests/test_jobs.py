@@ -111,17 +111,32 @@ def test_upserts_apply_a_batch_once(spark, small_tables, scratch):
     path = stored.run_upsert_daily_profiles(spark, small_tables, target, "log-1")
     again = stored.run_upsert_daily_profiles(spark, small_tables, target, "log-1")
     assert again == path
-    assert flat(spark.read.parquet(path)) == flat(stored.upsert_daily_profiles(spark, small_tables))
+    assert flat(stored.read_snapshot(spark, path)) == flat(stored.upsert_daily_profiles(spark, small_tables))
     counters = os.path.join(scratch, "counters")
     cpath = stored.run_upsert_pair_counters(spark, small_tables, counters, "log-1")
     assert stored.run_upsert_pair_counters(spark, small_tables, counters, "log-1") == cpath
-    assert rows_of(spark.read.parquet(cpath)) == rows_of(stored.upsert_pair_counters(spark, small_tables))
+    assert rows_of(stored.read_snapshot(spark, cpath)) == rows_of(stored.upsert_pair_counters(spark, small_tables))
     # A second, different batch is folded in on top of the first.
     twice = stored.run_upsert_pair_counters(spark, small_tables, counters, "log-2")
     doubled = PR.merge_pair_traffic(
-        spark.read.parquet(cpath), traffic.pair_traffic(spark, small_tables)
+        stored.read_snapshot(spark, cpath), traffic.pair_traffic(spark, small_tables)
     )
-    assert rows_of(spark.read.parquet(twice)) == rows_of(doubled)
+    assert rows_of(stored.read_snapshot(spark, twice)) == rows_of(doubled)
+
+
+def test_upserts_rewrite_only_parts_that_a_batch_touches(spark, small_tables, scratch):
+    target = os.path.join(scratch, "counters")
+    first = stored.run_upsert_pair_counters(spark, small_tables, target, "log-1")
+    before = rows_of(stored.read_snapshot(spark, first))
+    line = "10.9.9.9,10.8.8.8,6,1,2,3,40,.A..SF,1767225600,1.0,0,1"
+    tables = tables_from(spark, os.path.join(scratch, "t"), flow_log=log_frame(spark, [line]),
+                         pair_counters=spark.read.parquet(f"{small_tables}/pair_counters.parquet"))
+    second = stored.run_upsert_pair_counters(spark, tables, target, "log-2")
+    versions = Counter(r.version for r in spark.read.parquet(second).collect())
+    assert versions[2] in (1, 2) and versions[1] > 50  # two pairs in 64 parts; the other files stay in place
+    added = Counter({("10.9.9.9", "10.8.8.8", 40, 0): 1, ("10.8.8.8", "10.9.9.9", 0, 40): 1})
+    assert rows_of(stored.read_snapshot(spark, second)) == before + added
+    assert rows_of(stored.read_snapshot(spark, first)) == before
 
 
 def test_totals_agree_across_summaries(spark, odd_tables):
