@@ -1,27 +1,29 @@
-"""Token counts of whole texts, with the number of tokens of each word remembered.
+"""Token counts of whole texts with a compiled finite-state tokenizer.
 
 A byte-level byte-pair tokenizer cuts a text into words and merges each word on
-its own, so a word always gives the same number of tokens.  A word is merged when
-a task first meets it, and only its count is kept.
-
-Long texts are read in chunks.  Whether a chunk starts inside a word is unknown,
-so it is summed up as the text up to the first place where a word surely ends,
-the tokens from there to the last such place, and the text after it.  Such sums
-are composed one after another, which gives the count of the text.
+its own.  Seen as a transducer, it is in the same state between any two words, and
+a transition reads a whole word and emits as many tokens as merging leaves of it.
+The transitions of all words in the vocabulary are compiled before any text is
+read; those of other words are added when they first come up.
+
+Long texts are cut into chunks that any task may read.  What stands before a chunk
+is unknown there, so a chunk becomes a map from the state before it to the state
+after it: the text up to the first place where a word surely ends, the tokens from
+there to the last such place, and the text after it.  Neighbouring maps are
+composed in pairs, then pairs of pairs, until one is left for the text.
 """
 
 from __future__ import annotations
 
 import json
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowstats.llm.common import made_once, merge_ranked
+from flowstats.llm.common import free_name, made_once, merge_ranked, stored
 
 #: White space as the tokenizer defines it (Unicode's White_Space property).
 _WHITE = r"\t-\r \x85\xa0" + "".join(
@@ -69,7 +71,13 @@ def load_merges(path: str) -> dict:
     if any(t["single_word"] or t["lstrip"] or t["rstrip"] or regex.search(f"[{_WHITE}]", t["content"]) for t in added):
         raise ValueError(f"{path} has special strings that take in the text around them")
     pairs = (m if isinstance(m, str) else " ".join(m) for m in spec["model"]["merges"])
-    return {"ranks": {pair: i for i, pair in enumerate(pairs)}, "special": [t["content"] for t in added]}
+    merges = {"ranks": {pair: i for i, pair in enumerate(pairs)}, "special": [t["content"] for t in added], "transitions": {}}
+    transducer, of_letter = CountingTransducer(merges), {letter: b for b, letter in byte_alphabet().items()}
+    for entry in spec["model"]["vocab"]:
+        word = bytes(map(of_letter.__getitem__, entry)).decode("utf-8", "ignore") if of_letter.keys() >= set(entry) else ""
+        if word and _WORD.fullmatch(word):
+            transducer.compile_transition(word)
+    return merges | {"transitions": transducer.transitions}
 
 
 class CountingTransducer:
@@ -80,7 +88,8 @@ class CountingTransducer:
         longest_first = sorted(merges["special"], key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, longest_first))) if longest_first else None
         self.alphabet = byte_alphabet()
-        self.transitions: dict[str, int] = {}
+        self.compiled: dict[str, int] = merges["transitions"]
+        self.transitions = dict(self.compiled)
 
     def compile_transition(self, word: str) -> int:
         """The number of tokens that merging leaves of one word."""
@@ -103,7 +112,7 @@ class CountingTransducer:
                 tokens = known.get(word)
                 total += self.compile_transition(word) if tokens is None else tokens
         if len(known) > COMPILED:
-            known.clear()
+            self.transitions = dict(self.compiled)
         return total
 
     def chunk_map(self, chunk: str) -> ChunkMap:
@@ -129,33 +138,53 @@ class CountingTransducer:
         """The tokens of a whole text."""
         if len(text) <= CHUNK:
             return self.emitted(text)
-        maps = (self.chunk_map(text[i:i + CHUNK]) for i in range(0, len(text), CHUNK))
-        whole = reduce(self.compose, maps)
+        return self.total([self.chunk_map(text[i:i + CHUNK]) for i in range(0, len(text), CHUNK)])
+
+    def total(self, maps: list[ChunkMap]) -> int:
+        """The tokens of a whole text from the maps of its chunks."""
+        while len(maps) > 1:
+            pairs = [self.compose(*maps[i:i + 2]) for i in range(0, len(maps) - 1, 2)]
+            maps = pairs + maps[2 * len(pairs):]
+        whole = maps[0]
         if whole.emitted is None:
             return self.emitted(whole.head)
         return self.emitted(whole.head) + whole.emitted + self.emitted(whole.tail)
 
 
-def token_count_function(spark: SparkSession, tokenizer_path: str):
-    """A function from a text column to its number of tokens (null: 0).
+def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", n_tokens: str = "n_tokens") -> DataFrame:
+    """Add the number of tokens of each whole text; a null text has none.
 
-    The tokenizer file is read once, where the job is started; its merges (a
-    few MB, whatever the corpus) are broadcast.
+    No begin, end or padding tokens are counted.  A special string inside a text
+    counts as one token, as the tokenizer's own library reads it.  A column called
+    ``n_tokens`` is replaced.  The tokenizer file is read once, where the job is
+    started; its merges (a few MB, whatever the corpus) are broadcast.
     """
-    shared = spark.sparkContext.broadcast(load_merges(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast(load_merges(tokenizer_path))
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         count_text = made_once(shared, CountingTransducer).count
         return pa.array([count_text(t.as_py() or "") for t in texts], pa.int64())
 
-    return count
+    @F.arrow_udf("struct<head: string, emitted: bigint, tail: string>")
+    def chunk_map(chunks: pa.Array) -> pa.Array:
+        maps = [made_once(shared, CountingTransducer).chunk_map(c.as_py()) for c in chunks]
+        return pa.array([m._asdict() for m in maps], pa.struct([("head", pa.string()), ("emitted", pa.int64()), ("tail", pa.string())]))
 
-
-def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", n_tokens: str = "n_tokens") -> DataFrame:
-    """Add the number of tokens of each whole text; a null text has none.
-
-    No begin, end or padding tokens are counted.  A special string inside a
-    text counts as one token, as the tokenizer's own library reads it.
-    """
-    return docs.withColumn(n_tokens, token_count_function(docs.sparkSession, tokenizer_path)(F.col(text)))
+    @F.arrow_udf("bigint")
+    def total(texts: pa.Array) -> pa.Array:
+        return pa.array([made_once(shared, CountingTransducer).total([ChunkMap(**m) for m in maps.as_py()]) for maps in texts], pa.int64())
+
+    row, at, chunk = (free_name(docs.columns, name) for name in ("text_row", "at", "chunk"))
+    is_long = F.coalesce(F.length(text) > CHUNK, F.lit(False))
+    counted = docs.where(~is_long).withColumn(n_tokens, count(F.col(text)))
+    long_texts = stored(docs.where(is_long).withColumn(row, F.monotonically_increasing_id()), "long-texts")
+    if long_texts.isEmpty():
+        return counted
+    starts = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / CHUNK))
+    chunks = long_texts.select(row, text, F.explode(starts).alias(at)).select(
+        row, at, F.substring(F.col(text), F.col(at) * CHUNK + 1, F.lit(CHUNK)).alias(chunk))
+    maps = chunks.repartition(row, at).select(row, F.struct(F.col(at).alias("at"), chunk_map(chunk).alias("map")).alias("part"))
+    totals = maps.groupBy(row).agg(F.array_sort(F.collect_list("part"))["map"].alias("maps")).select(row, total("maps").alias("_tokens"))
+    whole = long_texts.drop(n_tokens).join(totals, row).withColumnRenamed("_tokens", n_tokens)
+    return counted.unionByName(whole.drop(row))

@@ -64,9 +64,23 @@ def test_long_words_equal_the_library(tokenizers_dir):
         assert transducer.count(word) == len(library.encode(word, add_special_tokens=False).ids), word[:99]
 
 
-def test_counts_of_documents(docs, no_docs, tokenizers_dir):
+def test_words_of_the_vocabulary_are_compiled_before_any_text(tokenizers_dir):
     path = f"{tokenizers_dir}/byte_bpe_50k.json"
     library = tokenizers.Tokenizer.from_file(path)
-    rows = token_counts.with_token_counts(docs, path).collect()
+    compiled = token_counts.load_merges(path)["transitions"]
+    assert len(compiled) > 40_000 and compiled[" the"] == 1
+    for word in random.Random(1).sample(sorted(compiled), 2000):
+        assert compiled[word] == len(library.encode(word, add_special_tokens=False).ids), word
+
+
+@pytest.mark.parametrize("chunk", [1 << 18, 50])
+def test_counts_of_documents(docs, no_docs, tokenizers_dir, monkeypatch, chunk):
+    monkeypatch.setattr(token_counts, "CHUNK", chunk)  # chunks of long texts are read by different tasks
+    path = f"{tokenizers_dir}/byte_bpe_50k.json"
+    library = tokenizers.Tokenizer.from_file(path)
+    docs = docs.selectExpr("*", "7 as at", "8 as n_tokens")
+    counted = token_counts.with_token_counts(docs, path)
+    rows = counted.collect()
+    assert counted.columns == docs.columns and sorted(map(str, (r.text for r in rows))) == sorted(map(str, (r.text for r in docs.collect())))
     assert all(r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids) for r in rows)
     assert token_counts.with_token_counts(no_docs, path).count() == 0
