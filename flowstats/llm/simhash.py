@@ -193,9 +193,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     All columns of ``docs`` are returned.  Rows that share a ``doc_id`` but not
     their text are documents of their own.  Rows without ``doc_id`` stay.
     """
-    own = free_name(docs.columns, "own_id")
-    named = docs.where(F.col("doc_id").isNotNull()).withColumn(own, F.struct("doc_id", F.xxhash64("text").alias("text")))
-    found = with_near_copies(named.select(own, "text"), shingle_words, max_bits, identity=own)
-    names = found.where(F.col(own) == F.col("component_id")).select(own).distinct()
-    chosen = named.join(names, own, "left_semi").dropDuplicates([own]).drop(own)
+    own = free_name(docs.columns, "own_text")
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn(own, F.xxhash64("text"))
+    found = with_near_copies(named.select(F.struct("doc_id", own).alias("id"), "text"), shingle_words, max_bits, identity="id")
+    names = found.where(F.col("id") == F.col("component_id")).select("id.*")
+    chosen = named.join(names, ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own]).drop(own)
     return chosen.unionByName(docs.where(F.col("doc_id").isNull()))
