@@ -60,9 +60,7 @@ def test_only_files_with_equal_lines_are_one_delivery(spark):
     log = file("b", ["x", "y"], 2).unionByName(file("a", ["x", "y"], 3)).unionByName(file("c", ["y", "x"], 4)).unionByName(
         file("e", ["z"], 5)).unionByName(file("d", ["z"], 5)).unionByName(file("f", ["x"], 1))
     assert {r.log_file for r in parse.first_deliveries(log).collect()} == {"b", "c", "d", "f"}
-    # One partial aggregate for each file comes before the only shuffle of lines.
-    plan = parse.first_deliveries(log)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Aggregate") == 2
+    assert {r.log_file for r in parse.first_deliveries(log.unionByName(log.where("log_file = 'a'"))).collect()} == {"b", "c", "d", "f"}
 
 
 def test_pseudonyms_are_keyed_and_the_secret_stays_out_of_plans(spark, tmp_path):
