@@ -1,8 +1,10 @@
 """Approximate and heavy-hitter summaries with stated error bounds.
 
-Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna
+Distinct counts use HyperLogLog sketches and quantiles use Greenwald-Khanna
 summaries, both Spark built-in aggregates that merge partial sketches per
-task, so a hot source costs one sketch per task, not one row per flow.
+task, so a hot source costs one sketch per task, not one row per flow.  A
+HyperLogLog sketch of few values is a short list of them, so millions of quiet
+sources cost a few bytes each.
 Heavy hitters come from a mergeable Misra-Gries summary built in one pass:
 each task keeps a bounded number of weighted counters (pandas over Arrow
 batches), so the shuffle carries that many rows per task however many
@@ -11,29 +13,31 @@ distinct keys there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowstats.sources.sinks import shared_state_dir
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# A full sketch has 2**SKETCH_LOG2 registers; its relative standard deviation is below 1%.
+SKETCH_LOG2 = 14
 # Greenwald-Khanna accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct_estimate(column: str) -> Column:
+    """Estimated number of distinct values, nulls left out; hashed first because sketches skip empty strings."""
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_LOG2)).cast("bigint")
+
+
 def approx_distinct_peers_per_source(edges: DataFrame) -> DataFrame:
     """Estimated number of distinct destinations per source, ``(src, peers_est)``."""
-    return edges.groupBy("src").agg(
-        F.approx_count_distinct("dst", DISTINCT_RSD).cast("bigint").alias("peers_est")
-    )
+    return edges.groupBy("src").agg(_distinct_estimate("dst").alias("peers_est"))
 
 
 def approx_distinct_sources_per_day(flows: DataFrame) -> DataFrame:
     """Estimated number of distinct active sources per day, ``(day, sources_est)``."""
-    return flows.groupBy("day").agg(
-        F.approx_count_distinct("src", DISTINCT_RSD).cast("bigint").alias("sources_est")
-    )
+    return flows.groupBy("day").agg(_distinct_estimate("src").alias("sources_est"))
 
 
 def approx_flow_bytes_quantiles(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowstats.sources.sinks import shared_state_dir
+from flowstats.sources.sinks import new_state_path, shared_state_dir
 
 
 def hosts(edges: DataFrame) -> DataFrame:
@@ -30,6 +30,18 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut lineage by a written table, for state that a loop joins with itself.
+
+    A checkpoint keeps Spark's estimate of its size.  Joins multiply estimates, so
+    after a dozen such rounds the number alone would fill the driver's memory; a
+    written table is as large as its files.
+    """
+    path = new_state_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Links held per partition of the graph's link table; sizes partitions from
 # the data, so a small graph is not spread over hundreds of tiny tasks and a
 # large one gets as many partitions as it needs.
@@ -130,21 +142,22 @@ def exposure_timeline(flows: DataFrame, start: str, since: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(host, component)``: the smallest host, in byte order, of each connected component.
 
-    Edges are undirected.  Each round gives every host the smallest label
-    among itself and its neighbours, then lets it jump to its label's label,
-    which shortens long chains geometrically.  Labels only decrease, so the
-    rounds end when no label changes; there is no round limit.  A host seen
-    only in self-loops is its own component.
+    Edges are undirected.  A label names a host of the same component.  Each
+    round gives every host the smallest label among itself and its neighbours,
+    lets the host that its old label named take the new one too, so that whole
+    groups move at once, and then lets every host jump to its label's label.  So
+    the rounds grow with the logarithm of the longest chain, whatever the order of
+    its names.  Labels only decrease, and the rounds end when none changes.  A
+    host seen only in self-loops is its own component.
     """
     pairs = _cut(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     both_ways = pairs.where("a != b").select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     # Links stay partitioned by the neighbour they read a label from (salted,
     # so a hub's links spread over many partitions); only labels move.
     links, keys = _salted(_cut(both_ways), "b", "a")
-    parts = _partition_count(keys)
     vertices = hosts(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    labels = _cut(vertices.select("host", F.col("host").alias("label")).repartition(parts, "host"))
-    per_partition = max(1, -(-labels.count() // parts))
+    labels = _written(vertices.select("host", F.col("host").alias("label")), "host-labels")
+    per_partition = max(1, -(-labels.count() // _partition_count(keys)))
     while True:
         by_bucket = labels.join(keys, labels.host == keys.b).select("b", "salt", "label")
         nearest = (
@@ -152,15 +165,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.col("a").alias("host"))
             .agg(F.min("label").alias("_near"))
         )
-        spread = _cut(labels.join(nearest, "host", "left").select(
-            "host", F.col("label").alias("_old"), F.least("label", F.coalesce("_near", "label")).alias("label")
-        ))
-        jumped = _cut(_jumped(spread, per_partition).repartition(parts, "host"))
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        spread = _written(labels.join(nearest, "host", "left").select(
+            "host", F.col("label").alias("_old"), F.least("label", "_near").alias("label")), "host-labels")
+        named = spread.where("label < _old").groupBy(F.col("_old").alias("host")).agg(F.min("label").alias("_lower"))
+        moved = _written(spread.join(named, "host", "left").select(
+            "host", "_old", F.least("label", "_lower").alias("label")), "host-labels")
+        jumped = _written(_jumped(moved, per_partition), "host-labels")
+        if jumped.where("label < _old").isEmpty():
+            return jumped.select("host", F.col("label").alias("component"))
         labels = jumped.select("host", "label")
-        if changed == 0:
-            break
-    return labels.select("host", F.col("label").alias("component"))
 
 
 def _jumped(labels: DataFrame, share: int) -> DataFrame:

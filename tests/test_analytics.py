@@ -67,12 +67,13 @@ def test_host_rank_with_dangling_hosts_and_self_loops(spark):
 
 
 def test_components_of_a_long_chain(spark):
-    # A path of 40 hosts plus an isolated self-loop: labels must travel the whole path.
-    chain = [(f"h{i:02d}", f"h{i + 1:02d}", 1) for i in range(39)] + [("zz", "zz", 1)]
+    # A path over 300 hosts whose names are in no order, so that labels must travel past greater and smaller
+    # ones, links pointing either way, and an isolated self-loop.
+    path = [f"h{i:03d}" for i in np.random.default_rng(4).permutation(300)]
+    chain = [(a, b, 1) if i % 3 else (b, a, 1) for i, (a, b) in enumerate(zip(path, path[1:]))] + [("zz", "zz", 1)]
     df = spark.createDataFrame(chain, "src string, dst string, bytes bigint")
     got = {r["host"]: r["component"] for r in G.connected_components(df).collect()}
-    assert set(got.values()) == {"h00", "zz"}
-    assert sum(1 for c in got.values() if c == "h00") == 40
+    assert got == {h: "h000" for h in path} | {"zz": "zz"}
 
 
 def test_distinct_estimates_within_bounds(spark, odd_tables):
@@ -285,6 +286,8 @@ def test_distinct_peer_estimate_for_a_hot_source(spark):
     got = {r["src"]: r["peers_est"] for r in A.approx_distinct_peers_per_source(df).collect()}
     assert abs(got["hot"] - 20000) <= 0.05 * 20000
     assert all(abs(got[f"s{j}"] - (j % 7 + 1)) <= 1 for j in range(50))
+    odd = spark.createDataFrame([("a", ""), ("a", None), ("a", "x"), ("b", None), (None, "y")], "src string, dst string")
+    assert {tuple(r) for r in A.approx_distinct_peers_per_source(odd).collect()} == {("a", 2), ("b", 0), (None, 1)}
 
 
 def test_quantiles_for_a_hot_source(spark):

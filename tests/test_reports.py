@@ -191,7 +191,13 @@ def test_sorted_report_spans_part_files_in_order(spark, scratch):
     report = REP.pair_traffic_report(PR.pair_traffic(edges_of(spark, lines))).repartition(5)
     sorted_report = report.orderBy("key")
     out = os.path.join(scratch, "pairs")
-    sinks.write_report(sorted_report, out)
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a report would be one part
+    try:
+        sinks.write_report(sorted_report, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert sum(name.startswith("part-") for name in os.listdir(out)) > 2
     with open_part_files(out) as text:
         keys = [line.split("\t")[0] for line in text.splitlines()]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
