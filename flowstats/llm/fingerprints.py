@@ -26,9 +26,9 @@ from flowstats.llm.common import stored, whole_text
 #: Components of a fingerprint, and characters of a piece at most.
 WIDTH = 256
 PIECE = 32
-#: Documents that follow one another in a task, on average, and stretches of documents at most.
+#: Documents of a stretch on average, and stretches at most: from 4 billion documents on, they get longer.
 STRETCH_ROWS = 4_000
-MOST_STRETCHES = 10_000
+MOST_STRETCHES = 1_000_000
 _PIECES = re.compile(rf"[^\n.!?]{{1,{PIECE}}}[\n.!?]*|[\n.!?]+")
 
 
@@ -106,6 +106,29 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+def _stretch_numbers(ids: pa.Array, cuts: np.ndarray) -> np.ndarray:
+    """Numbers of stretches between ascending cuts, from 1; ids that are null are in stretch 0."""
+    places = np.searchsorted(cuts, ids.fill_null(0).to_numpy(zero_copy_only=False), "left") + 1
+    return np.where(ids.is_null().to_numpy(zero_copy_only=False), 0, places).astype(np.int32)
+
+
+def _stretch(cuts: np.ndarray):
+    @F.arrow_udf("int")
+    def stretch(ids: pa.Array) -> pa.Array:
+        return pa.array(_stretch_numbers(ids, cuts))
+
+    return stretch
+
+
+def _cuts(ids: DataFrame, n_stretches: int) -> np.ndarray:
+    """Ids that cut ``ids(id)`` into about so many stretches of equal size: first coarse ones, then each again."""
+    parts = int(n_stretches ** 0.5) + 1
+    quantiles = F.percentile_approx("id", [i / parts for i in range(1, parts)] or [1.0], 100 * parts).alias("cuts")
+    coarse = np.unique(np.array(ids.agg(quantiles).first()[0] or [], np.int64))
+    fine = ids.groupBy(_stretch(coarse)("id").alias("stretch")).agg(quantiles).toArrow()["cuts"].combine_chunks()
+    return np.union1d(coarse, fine.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+
+
 def compare_with_next(docs: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every document, and a version whose last third is taken from the next document's start.
 
@@ -118,32 +141,26 @@ def compare_with_next(docs: DataFrame, identity: str = "doc_id", text: str = "te
     """
     rows = docs.select(F.col(identity).alias("id"), whole_text(text).alias("text"))
     ids = stored(rows.select("id"), "fingerprint-ids")
-    n_stretches = int(min(MOST_STRETCHES, ids.count() // STRETCH_ROWS + 1))
-    cuts = ids.agg(F.percentile_approx("id", [i / n_stretches for i in range(1, n_stretches)] or [1.0], 100_000)).first()[0]
-    cuts = np.unique(np.array(cuts or [], np.int64))
-
-    @F.arrow_udf("int")
-    def stretch(values: pa.Array) -> pa.Array:
-        places = np.searchsorted(cuts, values.fill_null(0).to_numpy(zero_copy_only=False), "left") + 1
-        return pa.array(np.where(values.is_null().to_numpy(zero_copy_only=False), 0, places).astype(np.int32))
+    cuts = _cuts(ids, min(MOST_STRETCHES, ids.count() // STRETCH_ROWS + 1))
 
     # The first document of each stretch is a guest at the end of the one before it: one id for each stretch.
-    firsts = sorted(ids.groupBy(stretch("id").alias("stretch")).agg(F.max("id")).collect())
-    hosts = [(own, firsts[(i + 1) % len(firsts)][0]) for i, (own, _) in enumerate(firsts)]
-
-    def of_stretch(pairs: list, kind: str):
-        found = F.create_map(*[F.lit(x).cast(t) for pair in pairs or [(0, 0)] for x, t in zip(pair, ("int", kind))])
-        return F.element_at(found, F.col("stretch"))
-
-    first_id, host = of_stretch(firsts, "bigint"), of_stretch(hosts, "int")
-    own = F.struct(F.col("stretch").alias("stretch"), F.lit(False).alias("guest"))
-    as_guest = F.struct(host.alias("stretch"), F.lit(True).alias("guest"))
-    placed = (
-        rows.withColumn("stretch", stretch("id"))
-        .select("id", "text", F.explode(F.when(F.col("id").eqNullSafe(first_id), F.array(own, as_guest))
-                                        .otherwise(F.array(own))).alias("at"))
-        .select("at.stretch", "at.guest", "id", "text")
-    )
+    firsts = ids.groupBy(_stretch(cuts)("id").alias("stretch")).agg(F.max("id").alias("id")).toArrow().sort_by("stretch")
+    used, first_ids = firsts["stretch"].to_numpy(), firsts["id"].fill_null(0).to_numpy()
+    hosts = np.roll(used, -1)
+
+    @F.arrow_udf("array<struct<stretch int, guest boolean>>")
+    def places(values: pa.Array) -> pa.Array:
+        own = _stretch_numbers(values, cuts)
+        at = np.searchsorted(used, own)
+        first = (own == 0) | (values.fill_null(0).to_numpy(zero_copy_only=False) == first_ids[at])
+        ends = np.cumsum(1 + first)
+        stretches, guest = np.repeat(own, 1 + first), np.zeros(len(own) + first.sum(), bool)
+        guest[ends[first] - 1] = True
+        stretches[guest] = hosts[at[first]]
+        return pa.ListArray.from_arrays(
+            pa.array(np.append(0, ends), pa.int32()), pa.StructArray.from_arrays([stretches, guest], ["stretch", "guest"]))
+
+    placed = rows.select("id", "text", F.explode(places("id")).alias("at")).select("at.stretch", "at.guest", "id", "text")
     ordered = placed.repartition("stretch").sortWithinPartitions(
         "stretch", "guest", F.col("id").desc_nulls_last(), F.xxhash64("text"))
     return ordered.mapInArrow(

@@ -183,3 +183,12 @@ def test_fingerprints_of_documents_and_their_edits(docs, no_docs, monkeypatch):
             assert 0.4 < got.near_edited < 0.95 and got.near_next < 0.35
     assert fingerprints.compare_with_next(docs).count() == docs.count()
     assert fingerprints.compare_with_next(no_docs).count() == 0
+
+
+def test_stretches_of_documents_are_of_like_size(spark):
+    ids = spark.range(20_000).selectExpr("cast(pow(id, 2.5) as bigint) as id")
+    cuts = fingerprints._cuts(ids, 100)
+    sizes = np.bincount(np.searchsorted(cuts, np.array([r.id for r in ids.collect()]), "left"))
+    assert 90 <= len(cuts) <= 150 and sizes.max() <= 400
+    nameless = spark.createDataFrame([(None, "one. two. three."), (None, "four"), (None, None)], "doc_id bigint, text string")
+    assert sorted(r.n_chars for r in fingerprints.compare_with_next(nameless).collect()) == [0, 4, 16]
