@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _WRITE_MODES = ("errorifexists", "error", "overwrite")
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -62,7 +66,29 @@ def shared_state_dir(spark: SparkSession) -> str:
 def new_state_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared state directory for one run."""
     root = shared_state_dir(spark).rstrip("/")
-    return f"{root}/flowstats/{purpose}/{uuid.uuid4().hex}"
+    path = f"{root}/flowstats/{purpose}/{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_state(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that jobs write within the block when it ends.
+
+    Results are lazy and may still read those tables, so write a result to its
+    own place before the block ends.  Tables of other threads, of earlier jobs and
+    of blocks within this one that have ended are left alone.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            located, fs = _located(spark, path)
+            fs.delete(located, True)
 
 
 def local_path(path: str) -> str:

@@ -303,3 +303,20 @@ def test_upsert_goes_on_after_a_snapshot_that_was_never_recorded(spark, small_ta
     path = stored.run_upsert_pair_counters(spark, small_tables, target, "one")
     assert path.endswith("/2") and stored.latest_snapshot_path(spark, target) == path
     assert stored.run_upsert_pair_counters(spark, small_tables, target, "one") == path
+
+
+def test_intermediate_tables_are_removed_with_their_block(spark, small_tables, scratch):
+    from flowstats.plans import analytics
+    from flowstats.sources import sinks
+
+    earlier = sinks.new_state_path(spark, "earlier")
+    spark.range(3).write.parquet(earlier)
+    first = analytics.host_components(spark, small_tables)
+    folder, out = f"{sinks.shared_state_dir(spark)}/flowstats/host-labels", f"{scratch}/components"
+    before = sinks.names_in(spark, folder)
+    with sinks.temporary_state(spark):
+        analytics.host_components(spark, small_tables).write.parquet(out)
+        assert len(sinks.names_in(spark, folder)) > len(before)
+    assert sorted(sinks.names_in(spark, folder)) == sorted(before)
+    assert spark.read.parquet(earlier).count() == 3
+    assert rows_of(spark.read.parquet(out)) == rows_of(first)
