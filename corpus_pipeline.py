@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage works on what the one before it kept and is written as Parquet, so a
-failure costs one stage at most.
+failure costs one stage at most.  Tables that a stage needed on the way are removed
+once it is written.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.llm import language_id, mixing, piece_encoding, secrets, simhash
-from flowstats.llm.common import stored
 from flowstats.llm.queries import documents, tokenizer_file
+from flowstats.sources.sinks import new_state_path, temporary_state
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
+        path = new_state_path(spark, name.lower().replace(" ", "-"))
+        with temporary_state(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowstats.llm import queries
+from flowstats.llm.common import stored
+from flowstats.sources import sinks
 
 LANGUAGES = ["en", "fr", None]
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -31,17 +33,24 @@ def tables(spark, docs, tmp_path_factory):
     return folder
 
 
+def kept_tables(spark) -> int:
+    root = f"{sinks.shared_state_dir(spark)}/flowstats"
+    return sum(len(sinks.names_in(spark, f"{root}/{purpose}")) for purpose in sinks.names_in(spark, root))
+
+
 def test_pipeline_on_odd_documents(spark, tables, docs, monkeypatch):
     kept = spark.read.parquet(f"{tables}/documents.parquet")
     before = kept.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = corpus_pipeline.stored(stage(spark, kept, tables), "test-stage")
+        kept = stored(stage(spark, kept, tables), "test-stage")
         assert kept.columns == before, name
         if name == "SimHash near-dedup":
             rows = kept.where("doc_id is not null")
             assert rows.count() == rows.select("doc_id", "text").distinct().count()
             assert rows.where("doc_id = 5").count() == 2  # one number, but two different documents
+    tables_before = kept_tables(spark)
     result = corpus_pipeline.run(spark, tables)
+    assert kept_tables(spark) == tables_before + len(corpus_pipeline.STAGES)
     assert result.count() == kept.count() > 20 and result.where("not round_trip").count() <= result.count()
 
 
