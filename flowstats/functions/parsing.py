@@ -39,10 +39,16 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 # A plain or scientific decimal number such as 1765324800.125, .5 or 1.76532480025E9
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-def line_tokens(line: Column) -> Column:
-    """Non-empty comma-separated fields of a line, after one trailing CR is dropped."""
+
+def line_fields(line: Column) -> Column:
+    """Comma-separated fields of a line, empty ones included, after one trailing CR is dropped."""
     without_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-    return F.array_remove(F.split(without_cr, ",", -1), "")
+    return F.split(without_cr, ",", -1)
+
+
+def line_tokens(line: Column) -> Column:
+    """The fields of a line that are not empty."""
+    return F.array_remove(line_fields(line), "")
 
 
 def integer_token(token: Column) -> Column:
@@ -53,18 +59,25 @@ def integer_token(token: Column) -> Column:
 def truncated_seconds(token: Column) -> Column:
     """A plain or scientific number truncated toward zero, as BIGINT; NULL otherwise.
 
-    Plain numbers are truncated on their text (the part before the point), so
-    any number of fraction digits is exact.  Scientific numbers go through a
-    decimal of 26 fraction digits; further ones are cut off, so that the decimal
-    isn't rounded up, and the cast to BIGINT truncates toward zero.  NaN,
-    infinities, padded text and values beyond 64 bits give NULL.
+    Numbers are truncated on their text, so that any number of digits is exact:
+    a plain one keeps the part before its point, and an exponent first moves the
+    point.  NaN, infinities, padded text and values beyond 64 bits give NULL.
     """
     whole = F.substring_index(token, ".", 1)
     plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
-    cut = F.regexp_replace(token, r"(\.[0-9]{26})[0-9]+", "$1")
-    scientific = cut.try_cast("decimal(38,26)").try_cast("bigint")
     exponent = token.contains("e") | token.contains("E")
-    return F.when(token.rlike(_NUMBER), F.when(exponent, scientific).otherwise(plain))
+    return F.when(token.rlike(_NUMBER), F.when(exponent, _truncated_scientific(token)).otherwise(plain))
+
+
+def _truncated_scientific(token: Column) -> Column:
+    digits = F.regexp_replace(token, r"[eE].*|[^0-9]", "")
+    significant = F.ltrim(digits, F.lit("0"))
+    before_point = F.length(F.regexp_extract(token, r"^[+-]?([0-9]*)", 1)) - F.length(digits) + F.length(significant)
+    point = before_point + F.regexp_extract(token, r"[eE](.*)\z", 1).try_cast("bigint")
+    moved = F.rpad(significant, F.least(point, F.lit(20)).cast("int"), F.lit("0"))  # 20 digits are beyond 64 bits
+    signed = F.concat(F.when(token.startswith("-"), "-").otherwise(""), moved)
+    return F.when((significant == "") | (point <= 0), F.lit(0).cast("bigint")).otherwise(signed.try_cast("bigint"))
+
 
 def unix_day(epoch_s: Column) -> Column:
     """UTC calendar date of an instant given in whole Unix seconds.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.functions import addresses
-from flowstats.operators import billing, contacts, graph, parse, records
+from flowstats.operators import billing, contacts, graph, links, parse, records
 from flowstats.plans import traffic as T
 from flowstats.sources.tables import read_flow_log, read_flow_records
 
@@ -76,3 +76,18 @@ def exposure_timeline(spark: SparkSession, tables_dir: str, start: str = "172.16
 def service_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The services that hosts offer, with their clients and traffic."""
     return records.service_inventory(read_flow_records(spark, tables_dir))
+
+
+def flow_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All twelve fields of the log's flows with their types: ports, flags, duration and interface too."""
+    return links.parse_flow_details(read_flow_log(spark, tables_dir))
+
+
+def link_load_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes that each interface carried in each minute, with flows spread over their duration, to plan capacity."""
+    return links.link_load(links.parse_flow_details(parse.delivered_once(read_flow_log(spark, tables_dir))))
+
+
+def unanswered_connections_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources whose connections nobody answered, to find scans and servers that are down."""
+    return links.unanswered_connections(links.parse_flow_details(parse.delivered_once(read_flow_log(spark, tables_dir))))

@@ -78,3 +78,55 @@ SELECT CASE WHEN sends THEN src ELSE dst END AS server, proto, least(src_port, d
        min(received_at)::TIMESTAMP AS first_received, max(received_at)::TIMESTAMP AS last_received
 FROM ends GROUP BY ALL
 """
+
+_DETAILS = _ONCE + r""", split AS (
+  SELECT log_file, byte_offset, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM flow_log
+), details AS (
+  SELECT s.log_file, s.byte_offset, f[1] AS src, f[2] AS dst,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS protocol,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS src_port,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS dst_port,
+         CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS packets,
+         CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS bytes,
+         CASE WHEN regexp_full_match(f[8], '[.UAPRSF]{6}')
+              THEN list_sum(list_transform(range(6), lambda i: CASE WHEN contains(f[8], 'FSRPAU'[i + 1]) THEN 1 << i ELSE 0 END))
+              WHEN regexp_full_match(f[8], '[0-9]{1,3}') AND TRY_CAST(f[8] AS INT) <= 255 THEN TRY_CAST(f[8] AS INT) END AS flags,
+         CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trunc(TRY_CAST(f[9] AS DOUBLE)) AS BIGINT) END AS epoch_s,
+         CASE WHEN regexp_full_match(f[10], '[0-9]{1,12}(\.[0-9]*)?')
+              THEN CAST(TRY_CAST(f[10] AS DECIMAL(18, 3)) * 1000 AS BIGINT) END AS duration_ms,
+         CASE WHEN regexp_full_match(f[11], '[+-]?[0-9]+') THEN TRY_CAST(f[11] AS BIGINT) END AS tos,
+         CASE WHEN regexp_full_match(f[12], '[+-]?[0-9]+') THEN TRY_CAST(f[12] AS BIGINT) END AS interface
+  FROM split s WHERE len(f) = 12 AND f[1] <> '' AND f[2] <> ''
+), valid AS (
+  SELECT * FROM details WHERE bytes IS NOT NULL AND epoch_s BETWEEN -2208988800 AND 253402214399
+)
+"""
+
+FLOW_DETAILS = _DETAILS + "SELECT * FROM valid"
+
+LINK_LOAD_BY_MINUTE = _DETAILS + """, timed AS (
+  SELECT split_part(log_file, '/', 1) AS sensor, interface, bytes, epoch_s * 1000 AS started,
+         CASE WHEN duration_ms BETWEEN 1 AND 86400000 THEN duration_ms ELSE 1 END AS lasts
+  FROM valid SEMI JOIN once USING (log_file)
+), minutes AS (
+  SELECT *, CAST(floor(started / 60000) AS BIGINT) AS first, CAST(floor((started + lasts - 1) / 60000) AS BIGINT) AS last FROM timed
+), shares AS (
+  SELECT *, unnest(range(first, last + 1)) AS minute,
+         CAST(trunc(bytes::HUGEINT * ((first + 1) * 60000 - started) // lasts) AS BIGINT) AS at_first,
+         CAST(trunc(bytes::HUGEINT * 60000 // lasts) AS BIGINT) AS filling
+  FROM minutes
+)
+SELECT sensor, interface, minute * 60 AS slot_start,
+       CAST(sum(CASE WHEN first = last THEN bytes WHEN minute = first THEN at_first WHEN minute < last THEN filling
+                     ELSE bytes - at_first - (last - first - 1) * filling END) AS BIGINT) AS carried
+FROM shares GROUP BY sensor, interface, minute HAVING carried <> 0
+"""
+
+UNANSWERED_CONNECTIONS_BY_SOURCE = _DETAILS + """, asked AS (
+  SELECT src, dst, dst_port, (flags & 16) = 0 AS unanswered FROM valid SEMI JOIN once USING (log_file) WHERE protocol = 6 AND (flags & 2) <> 0
+)
+SELECT src, count(*) AS attempts, count(*) FILTER (WHERE unanswered) AS unanswered, count(DISTINCT dst) FILTER (WHERE unanswered) AS hosts,
+       count(DISTINCT (dst, dst_port)) FILTER (WHERE unanswered) AS services
+FROM asked GROUP BY src HAVING count(*) FILTER (WHERE unanswered) > 0
+"""
