@@ -38,19 +38,23 @@ def parse_flow_details(lines: DataFrame) -> DataFrame:
     can't be read is NULL.
     """
     at = ["src", "dst", "protocol", "src_port", "dst_port", "packets", "bytes", "flags", "time", "duration", "tos", "interface"]
-    split = lines.select("log_file", "byte_offset", P.line_fields(F.col("line")).alias("_fields")).where(F.size("_fields") == len(at))
-    field = {name: F.get("_fields", i) for i, name in enumerate(at)}
-    seconds = F.when(field["duration"].rlike(r"^[0-9]{1,12}(\.[0-9]*)?\z"), field["duration"].try_cast("decimal(18,3)"))
-    whole = {name: P.integer_token(field[name]) for name in ("protocol", "src_port", "dst_port", "packets", "bytes", "tos", "interface")}
-    typed = F.struct(
-        field["src"].alias("src"), field["dst"].alias("dst"),
-        *[whole[name].alias(name) for name in ("protocol", "src_port", "dst_port", "packets", "bytes")],
-        tcp_flags(field["flags"]).alias("flags"), P.truncated_seconds(field["time"]).alias("epoch_s"),
-        (seconds * 1000).cast("bigint").alias("duration_ms"), whole["tos"].alias("tos"), whole["interface"].alias("interface"))
-    # A one-row generator keeps the filter above it, so that each line is read once.
-    return split.select("log_file", "byte_offset", F.inline(F.array(typed))).where(
-        (F.col("src") != "") & (F.col("dst") != "") & F.col("bytes").isNotNull()
-        & F.col("epoch_s").between(P.MIN_EPOCH_S, P.MAX_EPOCH_S))
+    fields = F.col("_fields")
+    text = {name: F.get(fields, i) for i, name in enumerate(at)}
+    numbers = [P.integer_token(text[name]).alias(name) for name in ("protocol", "src_port", "dst_port", "packets", "bytes", "tos", "interface")]
+    seconds = F.when(text["duration"].rlike(r"^[0-9]{1,12}(\.[0-9]*)?\z"), text["duration"].try_cast("decimal(18,3)"))
+
+    def read(rows: DataFrame, *found: Column) -> DataFrame:
+        # A one-row generator keeps filters above it, so that each field is read once.  Several small
+        # ones are compiled to methods that the JVM optimises; one for all fields would be too large.
+        return rows.select("*", F.inline(F.array(F.struct(*found))))
+
+    split = lines.select("log_file", "byte_offset", P.line_fields(F.col("line")).alias("_fields"))
+    counted = read(split, F.size(fields).alias("_width"), *numbers).where((F.col("_width") == len(at)) & F.col("bytes").isNotNull())
+    timed = read(counted, text["src"].alias("src"), text["dst"].alias("dst"), P.truncated_seconds(text["time"]).alias("epoch_s")).where(
+        (F.col("src") != "") & (F.col("dst") != "") & F.col("epoch_s").between(P.MIN_EPOCH_S, P.MAX_EPOCH_S))
+    return read(timed, tcp_flags(text["flags"]).alias("flags"), (seconds * 1000).cast("bigint").alias("duration_ms")).select(
+        "log_file", "byte_offset", "src", "dst", "protocol", "src_port", "dst_port", "packets", "bytes", "flags", "epoch_s",
+        "duration_ms", "tos", "interface")
 
 
 def link_load(flows: DataFrame, slot_s: int = MINUTE, longest_s: int = LONGEST_FLOW) -> DataFrame:
