@@ -150,6 +150,25 @@ def test_embedding_links(spark, monkeypatch):
     assert embedding_copies.near_copies(table.limit(0)).count() == 0
 
 
+def test_embeddings_are_compared_in_waves_that_leave_no_shuffle_files(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=8) + 2).tolist(), 1) for i in range(300)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int").localCheckpoint()
+    want = Counter(map(tuple, embedding_copies.near_copies(table).collect()))
+    monkeypatch.setattr(embedding_copies, "CELL_VECTORS", 30)
+    monkeypatch.setattr(embedding_copies, "GROUP_ROWS", 40)
+    monkeypatch.setattr(embedding_copies, "WAVE_COMPONENTS", 1)
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in folder.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    found = embedding_copies.near_copies(table)
+    assert not shuffle_files() - before
+    assert Counter(map(tuple, found.collect())) == want
+
+
 def test_fingerprints_can_be_updated_in_any_order():
     one, two = ["first line.\n", "second line.\n", "third"], ["third", "first line.\n"]
     whole = fingerprints.vector_sum(one)
