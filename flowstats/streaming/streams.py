@@ -40,11 +40,24 @@ FLOW_RECORDS_SCHEMA = (
 BATCH = "batch_id"
 
 
-def flow_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder of the log as a stream, oldest file first."""
+def _batch_limit(files_per_trigger: int, bytes_per_trigger: int | None) -> dict:
+    """What a micro-batch reads at most: so many bytes of files if given, else so many files."""
+    if bytes_per_trigger:
+        return {"maxBytesPerTrigger": bytes_per_trigger}
+    return {"maxFilesPerTrigger": files_per_trigger}
+
+
+def flow_log_stream(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """The landing folder of the log as a stream, oldest file first.
+
+    Every micro-batch has a fixed cost, so a job that has many small files to catch
+    up with should set ``bytes_per_trigger``, which replaces the number of files.
+    """
     return (
         spark.readStream.schema(FLOW_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**_batch_limit(files_per_trigger, bytes_per_trigger))
         .parquet(landing_dir)
     )
 
@@ -71,11 +84,13 @@ def text_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     )
 
 
-def flow_records_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder of the typed export as a stream, oldest file first."""
+def flow_records_stream(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """The landing folder of the typed export as a stream, oldest file first (see ``flow_log_stream``)."""
     return (
         spark.readStream.schema(FLOW_RECORDS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**_batch_limit(files_per_trigger, bytes_per_trigger))
         .parquet(landing_dir)
     )
 
@@ -147,9 +162,9 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> st
 
 def _start(
     df: DataFrame, checkpoint_dir: str, name: str, write_batch, trigger: dict | None,
-    state_partitions: int | None = None, options: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query; ``state_partitions`` and ``options`` apply to it alone.
+    """Start a query; ``state_partitions`` applies to it alone.
 
     A stateful query keeps its number of state partitions for life (it is
     stored in the checkpoint), so it is chosen here, at the first start,
@@ -162,14 +177,8 @@ def _start(
         .foreachBatch(write_batch)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    return _start_with(df.sparkSession, writer, state_partitions, options)
-
-
-def _start_with(spark: SparkSession, writer, state_partitions: int | None, options: dict | None):
-    settings = dict(options or {})
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    with _query_conf(spark, settings):
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with _query_conf(df.sparkSession, settings):
         return writer.start()
 
 
@@ -335,13 +344,18 @@ def _query_conf(spark: SparkSession, settings: dict):
                 spark.conf.set(key, value)
 
 
-# Watermarks start at 1970, so event times are moved by whole days: the earliest accepted one comes after that.
-_SHIFTED_SECONDS = P.SECONDS_PER_DAY - P.MIN_EPOCH_S
+CLOSED_DAYS_SCHEMA = "src string, day date, total_bytes bigint, n_lines bigint"
+OPEN_DAYS_SCHEMA = f"{CLOSED_DAYS_SCHEMA}, newest bigint, {BATCH} bigint"
+
 
+def _seconds_of(spark: SparkSession, interval: str) -> int:
+    """The length of an interval such as ``"2 days"``; in UTC every day has 24 hours."""
+    with _query_conf(spark, {"spark.sql.session.timeZone": "UTC"}):
+        return spark.sql(f"SELECT unix_seconds(TIMESTAMP'1970-01-01 00:00:00' + INTERVAL {interval})").first()[0]
 
-def _window_day(window: str):
-    # Day windows start at UTC midnight; integer arithmetic keeps the session zone out.
-    return P.unix_day(F.unix_seconds(F.col(f"{window}.start")) - _SHIFTED_SECONDS).alias("day")
+
+def _open_days(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    return spark.read.schema(OPEN_DAYS_SCHEMA).parquet(f"{checkpoint_dir.rstrip('/')}/open_days")
 
 
 def start_daily_bytes_with_watermark(
@@ -350,51 +364,55 @@ def start_daily_bytes_with_watermark(
 ) -> StreamingQuery:
     """Daily bytes per source, each day emitted once it closes; later lines are dropped.
 
-    The event time is the flow time.  After each micro-batch the watermark
-    becomes the greatest flow time seen so far minus ``delay``; a line whose
-    UTC day ended at or before the watermark is dropped as late, and a day is
-    emitted (append mode, Parquet sink, exactly once) when the watermark
-    passes its end.  Days still open stay in the query's state; read the full
-    result with ``daily_bytes_with_watermark``.
+    Files count in the order of ``landed_at`` and ``log_file``.  The watermark of a
+    file is the greatest flow time in the files before it minus ``delay``; a line
+    whose UTC day ended at or before it is dropped as late.  It is taken file by
+    file, so the result does not depend on how many files a micro-batch reads.  A
+    day is written to ``closed_dir`` when the watermark passes its end.  Days still
+    open are kept with the checkpoint, one small table for each micro-batch that the
+    next one starts from; read the full result with ``daily_bytes_with_watermark``.
     """
-    flows = parse.parse_timed_flows(lines).select(
-        "src", "bytes", F.timestamp_seconds(F.col("epoch_s") + _SHIFTED_SECONDS).alias("event_time")
-    )
-    per_day = (
-        flows.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 day").alias("window"), "src")
-        .agg(F.sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("n_lines"))
-        .select("src", _window_day("window"), "total_bytes", "n_lines")
-    )
-    # A line is late against the watermark of everything read before its own
-    # micro-batch.  Spark's default with several stateful operators lags
-    # that by one batch, so this query starts with single-operator timing.
-    writer = (
-        per_day.writeStream.queryName("daily_bytes_with_watermark")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .format("parquet")
-        .option("path", closed_dir)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    single = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    return _start_with(lines.sparkSession, writer, state_partitions, single)
+    delay_s = _seconds_of(lines.sparkSession, delay)
+    day_end = (F.unix_date("day").cast("bigint") + 1) * P.SECONDS_PER_DAY
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        flows = parse.with_day(parse.classify_lines(batch).where(F.col("status") == P.OK))
+        sums = [F.sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("n_lines"), F.max("epoch_s").alias("newest")]
+        landed = flows.groupBy(F.struct("landed_at", "log_file").alias("file"), "src", "day").agg(*sums).persist()
+        before, newest = None, None
+        if batch_id > 0:
+            before = _open_days(spark, checkpoint_dir).where(F.col(BATCH) == batch_id - 1).drop(BATCH)
+            newest = before.agg(F.max("newest")).first()[0]  # the newest line's own day is always open
+        # One row for each file of the micro-batch.
+        earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.greatest(F.lit(newest).cast("bigint"), F.max("_newest").over(earlier))
+        files = landed.groupBy("file").agg(F.max("newest").alias("_newest")).select("file", (seen - delay_s).alias("_watermark"))
+        kept = landed.join(files, "file").where(F.col("_watermark").isNull() | (day_end > F.col("_watermark")))
+        days = kept.select("src", "day", "total_bytes", "n_lines", "newest")
+        if before is not None:
+            days = days.unionByName(before)
+        days = days.groupBy("src", "day").agg(
+            *[F.sum(c).alias(c) for c in ("total_bytes", "n_lines")], F.max("newest").alias("newest")).persist()
+        closed = day_end <= F.lit(days.agg(F.max("newest")).first()[0]).cast("bigint") - delay_s
+        _write_batch(days.where(closed).drop("newest"), closed_dir, batch_id)
+        _write_batch(days.where(~closed), f"{checkpoint_dir.rstrip('/')}/open_days", batch_id)
+        days.unpersist()
+        landed.unpersist()
+
+    return _start(lines, checkpoint_dir, "daily_bytes_with_watermark", write, trigger, state_partitions)
 
 
 def open_days_in_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """``(src, day, total_bytes)`` of days not yet closed, read from the query's state store."""
-    state = spark.read.format("statestore").load(checkpoint_dir)
-    return state.select(
-        F.col("key.src").alias("src"),
-        _window_day("key.window"),
-        F.col("value.sum").alias("total_bytes"),
-        F.col("value.count").alias("n_lines"),
-    )
+    """``(src, day, total_bytes, n_lines)`` of days not yet closed, as the last micro-batch left them."""
+    days = _open_days(spark, checkpoint_dir)
+    last = days.agg(F.max(BATCH)).first()[0]
+    return days.where(F.col(BATCH) == F.lit(last)).select("src", "day", "total_bytes", "n_lines")
 
 
 def daily_bytes_with_watermark(spark: SparkSession, closed_dir: str, checkpoint_dir: str) -> DataFrame:
     """Every ``(src, day)`` with kept lines: the days already emitted plus those still open."""
-    closed = spark.read.parquet(closed_dir).select("src", "day", "total_bytes", "n_lines")
+    closed = spark.read.schema(CLOSED_DAYS_SCHEMA).parquet(closed_dir).drop(BATCH)
     return closed.unionByName(open_days_in_state(spark, checkpoint_dir)).select("src", "day", "total_bytes")
 
 
@@ -405,7 +423,7 @@ def dropped_late_lines(spark: SparkSession, landing_dir: str, closed_dir: str, c
     open) or was dropped, so the difference is exact.
     """
     landed = parse.parse_timed_flows(spark.read.schema(FLOW_LOG_SCHEMA).parquet(landing_dir)).count()
-    closed = spark.read.parquet(closed_dir).select("n_lines")
+    closed = spark.read.schema(CLOSED_DAYS_SCHEMA).parquet(closed_dir).select("n_lines")
     kept = closed.unionByName(open_days_in_state(spark, checkpoint_dir).select("n_lines")).agg(F.sum("n_lines")).first()[0]
     return landed - int(kept or 0)
 

@@ -239,3 +239,17 @@ def test_watermark_keeps_early_days_of_the_first_file(spark, scratch):
         S.start_daily_bytes_with_watermark(S.flow_log_stream(spark, landing), out, checkpoint).awaitTermination()
     got = {(r.src, r.day, r.total_bytes) for r in S.daily_bytes_with_watermark(spark, out, checkpoint).collect()}
     assert got == {("old", dt.date(1969, 12, 31), 1), ("oldest", dt.date(1900, 1, 1), 2), ("a", dt.date(1969, 12, 22), 3), ("a", dt.date(1970, 1, 1), 5)}
+
+
+def test_watermark_is_taken_file_by_file_within_a_micro_batch(spark, scratch):
+    landing, checkpoint, out = (os.path.join(scratch, n) for n in ("landing", "checkpoint", "out"))
+    for i, lines in enumerate(FILES):
+        _land(spark, landing, i, log_frame(spark, lines, f"f{i}.csv"))
+    query = S.start_daily_bytes_with_watermark(
+        S.flow_log_stream(spark, landing, bytes_per_trigger=1 << 20), out, checkpoint)
+    query.awaitTermination()
+    assert os.listdir(os.path.join(checkpoint, "commits")).count("0") == 1
+    assert "1" not in os.listdir(os.path.join(checkpoint, "commits"))
+    got = {(r.src, (r.day - dt.date(2026, 1, 1)).days, r.total_bytes) for r in S.daily_bytes_with_watermark(spark, out, checkpoint).collect()}
+    assert got == {("a", 0, 10), ("b", 0, 5), ("a", 3, 8), ("a", 5, 4)}
+    assert S.dropped_late_lines(spark, landing, out, checkpoint) == 1
