Sum both sides of the pair counters in one pass: reconcile_traffic_totals

Symptom: the totals gate mirrored and shuffled all host pairs twice, once for the sent and once for the received bytes, and read its persisted table again for sums it had already made.
Evidence: on 2.4 million log lines two stages each wrote 78 MB of the same mirrored pairs, out of 296 MB shuffled in all.
Fix: measures that come from one summary are summed together, and the bytes of the raw lines come from the pass that already counts them.
Effect: at 1 GB of input CPU 946 -> 709 s, shuffle 3.72 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.26 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3508 -> 2478 s, shuffle 22.66 -> 17.43 GB, spill 0.00 -> 0.00 GB, read 18.84 -> 13.82 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 832 -> 626 s, shuffle 3.72 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.26 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -140,32 +140,28 @@ def reconcile_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = base
     daily = D.daily_bytes_by_source(ok)
 
-    def measure(name: str, df: DataFrame, column: str) -> DataFrame:
-        return df.agg(F.sum(column).alias("total_bytes")).select(
-            F.lit(name).alias("measure"), "total_bytes"
-        )
-
-    traffic = PR.pair_traffic(edges)
-    measures = [
-        measure("by_source_day", daily, "total_bytes"),
-        measure("by_day", D.total_bytes_by_day(daily), "total_bytes"),
-        measure("ok_lines", ok, "bytes"),
-        measure("by_pair", PR.bytes_by_pair(edges), "total_bytes"),
-        measure("by_source", PR.total_bytes_by_source(edges), "total_bytes"),
-        measure("sent_side", traffic, "sent_bytes"),
-        measure("recv_side", traffic, "recv_bytes"),
-        measure("pair_lines", edges, "bytes"),
-    ]
-    counts = base.agg(
-        F.sum(F.when(ok_flag, F.col("n_lines")).otherwise(F.lit(0))).alias("ok"),
-        F.sum("n_lines").alias("pair"),
+    def measures(df: DataFrame, **columns: str) -> DataFrame:
+        """A row for each named measure, its column summed; one pass over ``df`` gives them all."""
+        sums = df.agg(*[F.sum(column).alias(name) for name, column in columns.items()])
+        return sums.unpivot([], list(columns), "measure", "total_bytes")
+
+    # One pass gives the bytes and counts of the raw lines, and fills the persisted table.
+    raw = base.agg(
+        F.sum(F.when(ok_flag, F.col("bytes"))).alias("ok_lines"), F.sum("bytes").alias("pair_lines"),
+        F.sum(F.when(ok_flag, F.col("n_lines"))).alias("ok"), F.sum("n_lines").alias("pair"),
     ).first()
-    table = measures[0]
-    for m in measures[1:]:
-        table = table.unionByName(m)
+    raw_bytes = [F.lit(raw[name]).cast("bigint").alias(name) for name in ("ok_lines", "pair_lines")]
+    table = (
+        measures(spark.range(0, 1, 1, 1).select(*raw_bytes), ok_lines="ok_lines", pair_lines="pair_lines")
+        .unionByName(measures(daily, by_source_day="total_bytes"))
+        .unionByName(measures(D.total_bytes_by_day(daily), by_day="total_bytes"))
+        .unionByName(measures(PR.bytes_by_pair(edges), by_pair="total_bytes"))
+        .unionByName(measures(PR.total_bytes_by_source(edges), by_source="total_bytes"))
+        .unionByName(measures(PR.pair_traffic(edges), sent_side="sent_bytes", recv_side="recv_bytes"))
+    )
     group = F.when(F.col("measure").isin(*TIMED_MEASURES), F.lit("timed")).otherwise(F.lit("pair"))
-    n_lines = F.when(F.col("measure").isin(*TIMED_MEASURES), F.lit(counts["ok"] or 0)).otherwise(
-        F.lit(counts["pair"] or 0)
+    n_lines = F.when(F.col("measure").isin(*TIMED_MEASURES), F.lit(raw["ok"] or 0)).otherwise(
+        F.lit(raw["pair"] or 0)
     )
     # Eight rows in all, so a window over the two groups is free.
     w = Window.partitionBy("_group")

@@ -158,6 +158,20 @@ def test_reconcile_fails_when_summaries_disagree(spark, scratch, monkeypatch):
         quality.reconcile_traffic_totals(spark, tables).collect()
 
 
+def test_reconcile_sums_both_sides_of_pairs_in_one_pass(spark, scratch):
+    from flowstats.plans import quality
+
+    lines = ["a,b,x,x,x,x,5,x,1460073600,x,x,x", "a,a,x,x,x,x,-2,x,1460073600,x,x,x", "b,a,x,x,x,x,7,no time", "", None, "a,b"]
+    log = log_frame(spark, lines)
+    want = {**dict.fromkeys(quality.TIMED_MEASURES, (6, 4)), **dict.fromkeys(quality.PAIR_MEASURES, (20, 6))}
+    found = quality.reconcile_traffic_totals(spark, tables_from(spark, os.path.join(scratch, "twice"), flow_log=log.unionByName(log)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(host") == 1
+    assert {r["measure"]: (r["total_bytes"], r["lines"]) for r in found.collect()} == want
+    unusable = tables_from(spark, os.path.join(scratch, "unusable"), flow_log=log.where("line is null or line = ''"))
+    assert {(r["total_bytes"], r["lines"]) for r in quality.reconcile_traffic_totals(spark, unusable).collect()} == {(0, 0)}
+
+
 def test_sent_mirrors_received(spark, odd_tables):
     traffic_rows = {(r["host"], r["peer"]): (r["sent_bytes"], r["recv_bytes"]) for r in traffic.pair_traffic(spark, odd_tables).collect()}
     for (h, p), (s, r) in traffic_rows.items():
