Count hourly peers period by period in one shuffle: peak_hourly_peers_by_source

Symptom: finding the hour in which a source contacted most hosts shuffled four times as much as it read, and all seconds of a busy source met in one task.
Evidence: 2.4 million log lines (0.07 GB) went through four shuffles of 283 MB in all, the last two with three rows for each contact; with a fifth of the lines from one source, one task read 946,000 of 5.9 million rows.
Fix: time is cut into periods of six hours, and contacts are dealt out once by source and period, which serves every later step. The few flows that windows of the period before reach are copied to it.
Effect: at 1 GB of input CPU 806 -> 601 s, shuffle 3.11 -> 1.47 GB, spill 0.04 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 940 -> 705 MB; at 6 GB of input CPU 3551 -> 2255 s, shuffle 19.74 -> 9.51 GB, spill 0.47 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 868 -> 571 s, shuffle 3.11 -> 1.47 GB, spill 0.04 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 940 -> 705 MB.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 CONVERSATION_SILENCE = 1800
 HOUR = 3600
+#: Length of the periods that ``peak_peers`` cuts time into, in windows: longer ones copy fewer flows, shorter ones spread a busy source more.
+PERIOD_WINDOWS = 6
 
 
 def contact_regularity(flows: DataFrame, least_gaps: int = 10) -> DataFrame:
@@ -55,26 +57,38 @@ def peak_peers(flows: DataFrame, seconds: int = HOUR) -> DataFrame:
     """The most different hosts each source contacted within ``seconds``, and when: ``(src, peak_peers, window_start)``.
 
     A peer counts in every window that starts within ``seconds`` before one of its
-    flows.  Where these stretches touch they are joined, so that a running sum of
-    their starts less their ends gives the number of peers for every second.  Only
+    flows.  Where these stretches touch they are joined, so that the number that
+    began by a second, less those that ended before it, is the number of peers.  Only
     windows that start with a flow are looked at; the earliest of equal ones wins.
+
+    Time is cut into periods, so that the busiest source is spread over many tasks and
+    a single shuffle by source and period serves every later step.  Windows that start
+    late in a period reach into the next one, whose first flows are copied for them.
     """
+    at = F.col("epoch_s")
+    earliest = at - (seconds - 1)  # the first window with this flow
+
+    def period(when):
+        return when - F.pmod(when, F.lit(PERIOD_WINDOWS * seconds))
+
     contacts = flows.select("src", "dst", "epoch_s").distinct()
-    in_order = Window.partitionBy("src", "dst").orderBy("epoch_s")
-    apart = F.col("epoch_s") - F.lag("epoch_s").over(in_order) > seconds
-    left = F.lead("epoch_s").over(in_order) - F.col("epoch_s") > seconds
-    changes = contacts.select(
-        "src", "epoch_s", F.coalesce(apart, F.lit(True)).alias("opens"), F.coalesce(left, F.lit(True)).alias("closes"))
+    contacts = contacts.withColumn("period", F.explode(F.array_distinct(F.array(period(earliest), period(at)))))
+    in_order = Window.partitionBy("src", "period", "dst").orderBy("epoch_s")
+    opens = F.coalesce(at - F.lag(at).over(in_order) > seconds, F.lit(True))
+    closes = F.coalesce(F.lead(at).over(in_order) - at > seconds, F.lit(True))
+    changes = contacts.repartition("src", "period").select(
+        "src", "period", "epoch_s", opens.alias("opens"), closes.alias("closes"))
 
-    def change(at, by: int, starts: bool):
-        return F.struct(at.alias("at"), F.lit(by).alias("by"), F.lit(starts).alias("starts"))
+    def change(when, began, ended, starts: bool):
+        return F.struct(when.alias("at"), began.alias("began"), ended.alias("ended"), F.lit(starts).alias("starts"))
 
     events = F.array_compact(F.array(
-        change(F.col("epoch_s"), 0, True), F.when(F.col("opens"), change(F.col("epoch_s") - (seconds - 1), 1, False)),
-        F.when(F.col("closes"), change(F.col("epoch_s") + 1, -1, False))))
-    by_second = changes.select("src", F.inline(events)).groupBy("src", "at").agg(
-        F.sum("by").alias("by"), F.max("starts").alias("starts"))
-    peers = F.sum("by").over(Window.partitionBy("src").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        F.when(F.col("period") == period(at), change(at, F.lit(0), F.col("closes").cast("int"), True)),
+        F.when(F.col("opens"), change(earliest, F.lit(1), F.lit(0), False))))
+    by_time = Window.partitionBy("src", "period").orderBy("at")
+    began = F.sum("began").over(by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ended = F.sum("ended").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
     best = F.max(F.struct(F.col("peers"), (-F.col("at")).alias("early")))
-    return by_second.withColumn("peers", peers).where("starts").groupBy("src").agg(best.alias("best")).select(
+    return changes.select("src", "period", F.inline(events)).withColumn("peers", began - F.coalesce(ended, F.lit(0))).where(
+        "starts").groupBy("src").agg(best.alias("best")).select(
         "src", F.col("best.peers").alias("peak_peers"), (-F.col("best.early")).alias("window_start"))

@@ -152,3 +152,20 @@ def test_conversations_scans_and_beats_at_their_limits(spark):
     assert found == {("a", "b", 0, 1800, 2, 1, 5): 1, ("a", "b", 3601, 3601, 1, 1, 0): 1, ("a", "a", 7, 7, 1, 2, 2): 1}
     peaks = {r.src: (r.peak_peers, r.window_start) for r in contacts.peak_peers(flows).collect()}
     assert peaks["scan"] == (4, 3599) and peaks["bot"] == (1, 0)
+
+
+def test_peak_peers_at_the_ends_of_periods(spark):
+    rng, limit = random.Random(8), 10
+    ends = [0, 60, 120, -60, 6000]  # periods of 60 seconds begin here
+    flows = [(rng.choice(["a", "b", None]), rng.choice(["a", "b", "c", "d", None]), 1, rng.choice(ends) + rng.randrange(-25, 25)) for _ in range(120)]
+    flows += [("gap", "x", 1, 59), ("gap", "x", 1, 69), ("gap", "y", 1, 68), ("next", "x", 1, 59), ("next", "y", 1, 60)]
+    want = {}
+    for src in {f[0] for f in flows}:
+        own = {(dst, at) for s, dst, _, at in flows if s == src}
+        peers = {start: len({dst for dst, at in own if start <= at < start + limit}) for _, start in own}
+        want[src] = (max(peers.values()), min(t for t, n in peers.items() if n == max(peers.values())))
+    found = contacts.peak_peers(spark.createDataFrame(flows * 2, FLOWS), limit)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3  # distinct contacts, periods of sources, and the best of them
+    assert {r.src: (r.peak_peers, r.window_start) for r in found.collect()} == want
+    assert contacts.peak_peers(spark.createDataFrame([], FLOWS)).count() == 0
